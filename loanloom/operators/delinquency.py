@@ -23,11 +23,17 @@ def bucket_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def bucket_shifts(states: DataFrame) -> DataFrame:
-    """How ``bucket_totals`` move when installments enter (``sign`` 1) or leave (-1) the ledger."""
-    return states.groupBy(dpd_bucket("days_late").alias("dpd_bucket")).agg(
-        F.sum("sign").alias("installment_count"),
-        money_total(F.col("sign") * F.col("amount_due")).alias("total_amount_due"),
+def bucket_shifts(changes: DataFrame) -> DataFrame:
+    """How ``bucket_totals`` move when installments go from a state ``before`` to one ``after``."""
+    signed_states = F.create_map(F.lit(-1), "before", F.lit(1), "after")
+    return (
+        changes.select(F.explode(signed_states).alias("sign", "state"))
+        .where(F.isnotnull("state"))
+        .groupBy(dpd_bucket("state.days_late").alias("dpd_bucket"))
+        .agg(
+            F.sum("sign").alias("installment_count"),
+            money_total(F.col("sign") * F.col("state.amount_due")).alias("total_amount_due"),
+        )
     )
 
 

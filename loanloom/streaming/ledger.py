@@ -47,9 +47,7 @@ class DelinquencyBuckets(LedgerUpsert):
 
     def apply_batch(self, name: str, rows: DataFrame) -> None:
         super().apply_batch(name, rows)
-        leaving_and_entering = F.create_map(F.lit(-1), "before", F.lit(1), "after")
-        states = self.ledger.changes(name).select(F.explode(leaving_and_entering))
-        shifts = delinquency.bucket_shifts(states.select(F.col("key").alias("sign"), "value.*"))
+        shifts = delinquency.bucket_shifts(self.ledger.changes(name))
         self.totals.replace(name, add_up([self.totals.read(), shifts], by=["dpd_bucket"]))
 
     def read(self) -> DataFrame:
