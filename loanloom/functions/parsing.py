@@ -2,19 +2,22 @@
 
 Spark's own casts are too lenient for delivered files: they accept ``1e3``, ``2022-03`` and
 tabs. So a pattern decides what is readable, and the cast only converts and checks the range.
+
+The expressions are kept small on purpose. Spark inlines a whole row's parsing into one method, and
+the JVM does not compile methods above 8,000 bytes, which makes a scan ten times slower.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
-WHOLE_NUMBER = r"^ *([+-]?[0-9]+)(?:\.0+)? *\z"
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
 ISO_DATE = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
-SHORT_MONTH = r"^[A-Za-z]{3}-[0-9]{2}\z"
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+SHORT_MONTH = rf"(?i)^(?:{'|'.join(MONTH_NAMES)})-[0-9][0-9]\z"
 
-MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
-# Two-digit years from this one on are 19xx, as in POSIX strptime.
-CENTURY_PIVOT = 69
+# A two-digit year lies in the hundred years from this one on, as in POSIX strptime.
+EARLIEST_SHORT_YEAR = 1969
 
 
 def read_decimal(text: Column, decimal_type: str) -> Column:
@@ -24,7 +27,7 @@ def read_decimal(text: Column, decimal_type: str) -> Column:
 
 def read_whole(text: Column, integer_type: str) -> Column:
     """A whole number. ``36.0`` counts, because spreadsheets export integers that way."""
-    return _captured(text, WHOLE_NUMBER).try_cast(integer_type)
+    return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(integer_type))
 
 
 def read_percent(text: Column, decimal_type: str) -> Column:
@@ -34,7 +37,7 @@ def read_percent(text: Column, decimal_type: str) -> Column:
 
 def read_first_integer(text: Column) -> Column:
     """The first run of digits in free text: ``' 36 months'`` is 36."""
-    return _captured(text, "([0-9]+)").try_cast("int")
+    return F.regexp_extract(text, "[0-9]+", 0).try_cast("int")
 
 
 def read_iso_date(text: Column) -> Column:
@@ -44,12 +47,9 @@ def read_iso_date(text: Column) -> Column:
 
 def read_short_month(text: Column) -> Column:
     """The first day of a month written like ``Dec-11``, in any letter case."""
-    month = F.find_in_set(F.upper(text.substr(1, 3)), F.lit(MONTH_NAMES))
-    year = text.substr(5, 2).try_cast("int")
-    century = F.when(year >= CENTURY_PIVOT, 1900).otherwise(2000)
-    return F.when(
-        text.rlike(SHORT_MONTH), F.make_date(century + year, F.when(month > 0, month), F.lit(1))
-    )
+    month = F.array_position(F.lit(list(MONTH_NAMES)), F.lower(text.substr(1, 3)))
+    year = EARLIEST_SHORT_YEAR + F.pmod(text.substr(5, 2).cast("int") - EARLIEST_SHORT_YEAR, 100)
+    return F.when(text.rlike(SHORT_MONTH), F.make_date(year, month, F.lit(1)))
 
 
 def read_declared(text: Column, declared_type: str) -> Column:
@@ -70,7 +70,3 @@ def read_declared(text: Column, declared_type: str) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether a field is null or empty, which both mean that it has no value."""
     return text.isNull() | (text == "")
-
-
-def _captured(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -32,7 +32,7 @@ def type_report(delivery: Delivery) -> DataFrame:
 
 
 def primary_key_report(delivery: Delivery) -> DataFrame:
-    """Each key that occurs more than once. Blank and unfitting keys are reported as one null key."""
+    """Each key that occurs more than once. Blank and unfitting keys together form the null key."""
     return union_all(
         _key_counts(text, table, table.key)
         .where((F.col("n") > 1) | F.isnull("key"))
@@ -54,7 +54,7 @@ def foreign_key_report(delivery: Delivery) -> DataFrame:
 
 
 def key_violations(book: Book) -> DataFrame:
-    """For a book that is already typed, the number of rows that break each primary or foreign key."""
+    """For a typed book, the number of rows that break each primary or foreign key."""
 
     def counts(table: Table, column: str) -> DataFrame:
         return book[table].groupBy(F.col(column).alias("key")).count()

@@ -87,7 +87,9 @@ def roll_rate_projection(payments: DataFrame, steps: int = 12) -> DataFrame:
         return F.array_append(mixes, F.transform("rates_into", arrivals))
 
     # A loan ends in a bucket when it enters it once more often than it leaves it.
-    ending_in = F.transform(buckets, lambda b: moves_where(to_bucket=b) - moves_where(from_bucket=b))
+    ending_in = F.transform(
+        buckets, lambda bucket: moves_where(to_bucket=bucket) - moves_where(from_bucket=bucket)
+    )
     rates_into = F.transform(buckets, lambda to: F.transform(buckets, lambda b: roll_rate(b, to)))
     first_mix = F.array("ending_in").cast("array<array<double>>")
     mixes = F.aggregate(F.array_repeat(F.lit(0), steps), first_mix, with_next_step)
@@ -185,7 +187,7 @@ def _open_periods(payments: DataFrame, first_month: date, last_month: date) -> D
 
 
 def _bucket_moves(payments: DataFrame) -> DataFrame:
-    """Count installments by their bucket and the one before it, which is null for a loan's first."""
+    """Count installments by their bucket and the one before, which is null for a loan's first."""
     rows = _in_due_order(payments).with_previous("previous_days_late", "days_late").result()
     from_bucket = F.when(F.isnotnull("previous_days_late"), dpd_bucket("previous_days_late"))
     return rows.groupBy(

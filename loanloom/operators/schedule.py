@@ -59,8 +59,9 @@ def derive_loan_status(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Replace ``loan_status`` by what the ledger shows: DEFAULTED if any installment is."""
     defaulted = (
         payments.where(clean_status("status") == DEFAULTED)
-        .select("loan_id", F.lit(DEFAULTED).alias("ledger_status"))
+        .select("loan_id")
         .distinct()
+        .withColumn("ledger_status", F.lit(DEFAULTED))
     )
     return (
         loans.join(defaulted, "loan_id", "left")

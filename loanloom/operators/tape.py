@@ -28,81 +28,77 @@ MISSING_TOKENS = ("", "n/a", "N/A", "NA", "None", "NULL", "null", "NaN", "nan")
 # The tape statuses that mean a loan has defaulted, exactly as written.
 DEFAULT_STATUSES = ("Charged Off", "Default")
 
-# The fields that can cost a record its place, in the order in which faults are reported.
-VITAL_FIELDS = ("id", "member_id", "loan_amnt", "term", "issue_d", "int_rate")
-
 
 def required_fields(tape: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Keep ``record_no`` and the required columns, as text, with missing values as null."""
     require_columns(tape.columns, TAPE_COLUMNS, "The loan tape")
-    fields = [_field(name, missing_tokens).alias(name) for name in TAPE_COLUMNS]
+    fields = [_text(name, missing_tokens).alias(name) for name in TAPE_COLUMNS]
     return tape.select("record_no", *fields)
 
 
-def screen(
-    tape: DataFrame,
-    extra_amounts: Sequence[str] = (),
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """Parse every record into typed values, and note the ``fault`` of each unusable one.
+def screen(tape: DataFrame, extra_amounts: Sequence[str] = ()) -> DataFrame:
+    """Parse every record into typed values, and name the first ``faulty_field`` if it has one.
 
-    ``extra_amounts`` names further columns of the tape to read as money.
+    Faulty records also keep the ``record`` as delivered. ``extra_amounts`` names further columns
+    of the tape to read as money.
     """
     require_columns(tape.columns, [*TAPE_COLUMNS, *extra_amounts], "The loan tape")
-    text = {name: _field(name, missing_tokens) for name in (*TAPE_COLUMNS, *extra_amounts)}
-    is_default = F.col("loan_status").isin(*DEFAULT_STATUSES)
+    is_default = tape["loan_status"].isin(*DEFAULT_STATUSES)
+    # No token for a missing value reads as a number or a month, so only text is checked for them.
     values = {
-        "id": read_whole(text["id"], "bigint"),
+        "id": read_whole(tape["id"], "bigint"),
         # Without a borrower id, the loan stands for a borrower of its own.
-        "member_id": read_whole(F.coalesce(text["member_id"], text["id"]), "bigint"),
-        "loan_amnt": read_decimal(text["loan_amnt"], MONEY),
-        "term_months": read_first_integer(text["term"]),
-        "int_rate": read_percent(text["int_rate"], "decimal(5,2)"),
-        "installment": read_decimal(text["installment"], "decimal(12,2)"),
-        "issue_d": read_short_month(text["issue_d"]),
-        "last_pymnt_d": read_short_month(text["last_pymnt_d"]),
-        "loan_status": text["loan_status"],
+        "member_id": read_whole(F.coalesce(_text("member_id"), "id"), "bigint"),
+        "loan_amnt": read_decimal(tape["loan_amnt"], MONEY),
+        "term_months": read_first_integer(tape["term"]),
+        "int_rate": read_percent(tape["int_rate"], "decimal(5,2)"),
+        "installment": read_decimal(tape["installment"], "decimal(12,2)"),
+        "issue_d": read_short_month(tape["issue_d"]),
+        "last_pymnt_d": read_short_month(tape["last_pymnt_d"]),
+        "loan_status": _text("loan_status"),
         "loan_status_clean": F.when(is_default, DEFAULTED).otherwise(ACTIVE),
-        "purpose": text["purpose"],
-        "annual_inc": read_decimal(text["annual_inc"], "decimal(12,2)"),
-        "emp_length": text["emp_length"],
-        "addr_state": text["addr_state"],
-        **{name: read_decimal(text[name], MONEY) for name in extra_amounts},
+        "purpose": _text("purpose"),
+        "annual_inc": read_decimal(tape["annual_inc"], "decimal(12,2)"),
+        "emp_length": _text("emp_length"),
+        "addr_state": _text("addr_state"),
+        **{name: read_decimal(tape[name], MONEY) for name in extra_amounts},
     }
-    parsed = tape.select(
-        "record_no",
-        *[value.alias(name) for name, value in values.items()],
-        F.struct("*").alias("record"),
+    faulty_field = (
+        F.when(F.isnull("id"), "id")
+        .when(F.isnull("member_id"), "member_id")
+        .when(F.isnull("loan_amnt"), "loan_amnt")
+        .when(F.isnull("term_months"), "term")
+        .when(F.isnull("issue_d"), "issue_d")
+        .when(F.isnull("int_rate") & _text("record.int_rate").isNotNull(), "int_rate")
     )
-
-    def is_missing(name: str) -> Column:
-        return _field(f"record.{name}", missing_tokens).isNull()
-
-    def fault(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(is_missing(name), "missing").otherwise("unreadable").alias("reason"),
-            F.col(f"record.{name}").alias("raw_value"),
-        )
-
-    unusable = {name: F.isnull(name) for name in VITAL_FIELDS}
-    unusable["term"] = F.isnull("term_months")
-    unusable["int_rate"] &= ~is_missing("int_rate")
-    first_fault = F.coalesce(*[F.when(unusable[name], fault(name)) for name in VITAL_FIELDS])
-    return parsed.withColumn("fault", first_fault).withColumn(
-        "record", F.when(F.isnotnull("fault"), F.col("record"))
+    typed = [value.alias(name) for name, value in values.items()]
+    return (
+        tape.select("record_no", *typed, F.struct("*").alias("record"))
+        .withColumn("faulty_field", faulty_field)
+        .withColumn("record", F.when(F.isnotnull("faulty_field"), F.col("record")))
     )
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The typed, usable records of a screened tape. Repeated records stay."""
-    return screened.where(F.isnull("fault")).drop("fault", "record")
+    return screened.where(F.isnull("faulty_field")).drop("faulty_field", "record")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The unusable records: the first field at fault, why, and the ``record`` as delivered."""
-    return screened.where(F.isnotnull("fault")).select(
-        "record_no", "record.source_file", "fault.*", "record"
+    delivered = F.array(*[f"record.{name}" for name in TAPE_COLUMNS])
+    raw_value = F.map_from_arrays(F.lit(list(TAPE_COLUMNS)), delivered)[F.col("faulty_field")]
+    return (
+        screened.where(F.isnotnull("faulty_field"))
+        .withColumn("raw_value", raw_value)
+        .select(
+            "record_no",
+            "record.source_file",
+            F.col("faulty_field").alias("column_name"),
+            F.when(_text("raw_value").isNull(), "missing").otherwise("unreadable").alias("reason"),
+            "raw_value",
+            "record",
+        )
     )
 
 
@@ -160,5 +156,5 @@ def earliest_sightings(sightings: DataFrame) -> DataFrame:
     return first_per_key(sightings, "customer_id", ["signup_date", "loan_id", "record_no"])
 
 
-def _field(name: str, missing_tokens: Sequence[str]) -> Column:
-    return F.when(~F.col(name).isin(*missing_tokens), F.col(name))
+def _text(name: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    return F.when(~F.array_contains(F.lit(list(missing_tokens)), F.col(name)), F.col(name))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loanloom.functions.columns import ColumnOrName, or_zero
+from loanloom.functions.columns import ColumnOrName, constant, or_zero
 from loanloom.session import shuffle_partitions
 
 # Several slices per task even out the luck of hashing slices to tasks.
@@ -60,7 +60,7 @@ class SlicedWindow:
         """
         sort_key = [*group_by, *order_by]
         cuts = _sample_cuts(rows.select(*sort_key), group_by, slices)
-        is_split = _group_hash(group_by).isin([cut.group for cut in cuts]) if cuts else None
+        is_split = _may_be_split(group_by, cuts) if cuts else None
         return cls(_assign_slices(rows, sort_key, cuts), order_by, group_by, is_split)
 
     @classmethod
@@ -78,7 +78,7 @@ class SlicedWindow:
         return cls(rows.withColumn(_SLICE, slice_number), order_by, group_by, F.lit(True))
 
     def with_running_total(self, name: str, value: ColumnOrName) -> SlicedWindow:
-        """Add the sum of a non-null ``value`` over the group's rows up to and including this one."""
+        """Add the sum of a non-null ``value`` over the group, up to and including this row."""
         so_far = (Window.unboundedPreceding, Window.currentRow)
         before = (Window.unboundedPreceding, -1)
         return self._with_column(
@@ -171,6 +171,16 @@ def _group_hash(group_by: Sequence[str]) -> Column:
     return F.xxhash64(*group_by) if group_by else F.lit(0)
 
 
+def _may_be_split(group_by: Sequence[str], cuts: list[Row]) -> Column:
+    """Whether a cut may lie in a row's group: one probe of a bitmap with few false hits."""
+    words = [0] * len(cuts)
+    for cut in cuts:
+        word, bit = divmod(cut.group % (32 * len(words)), 32)
+        words[word] |= 1 << bit
+    slot = F.pmod(_group_hash(group_by), 32 * len(words)).cast("int")
+    return F.bit_get(constant(words, "array<bigint>")[F.shiftright(slot, 5)], slot % 32) == 1
+
+
 def _sample_cuts(keys: DataFrame, group_by: Sequence[str], slices: int | None) -> list[Row]:
     """Pick 2**n - 1 ascending sort keys, as JSON, with the hash of the group that each lies in."""
     row_count = keys.count()

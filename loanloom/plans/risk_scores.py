@@ -30,7 +30,8 @@ class ScoringRun:
 def train_and_export(loans: DataFrame, customers: DataFrame, output: str) -> ScoringRun:
     """Train on three quarters of the labelled loans, test on the rest, and score them all.
 
-    Overwrites ``model`` and the CSV folders ``dim_risk_score`` and ``holdout_metrics`` in ``output``.
+    In ``output``, this overwrites the folder ``model`` and the two CSV folders ``dim_risk_score``
+    and ``holdout_metrics``.
     """
     spark = loans.sparkSession
     training = train(model_features(loans, customers))
@@ -67,4 +68,5 @@ def train_and_save(loans: DataFrame, customers: DataFrame, model_path: str) -> D
 
 def score_with_saved_model(model_path: str, applications: DataFrame) -> DataFrame:
     """Score each application, in a table or a stream, with a saved model. Nothing is refitted."""
-    return score_applications(applications, DefaultModel.load(applications.sparkSession, model_path))
+    model = DefaultModel.load(applications.sparkSession, model_path)
+    return score_applications(applications, model)

@@ -14,7 +14,7 @@ from loanloom.operators.vintage import COHORT
 from loanloom.plans.progress import Progress, StageListener
 from loanloom.plans.views import publish_views
 from loanloom.schema import CALENDAR, CUSTOMERS, LOANS, PAYMENTS
-from loanloom.sources.book import Book, read_table, table_path
+from loanloom.sources.book import Book, table_path
 from loanloom.sources.filesystem import Location
 from loanloom.sources.tape_files import read_tape
 
@@ -37,8 +37,9 @@ def build_vintage_report(
     progress = Progress(spark, output, inputs, on_finished)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        progress.run(name, lambda: build().write.parquet(table_path(output, name), mode="overwrite"))
-        return read_table(spark, output, name)
+        path = table_path(output, name)
+        progress.run(name, lambda: build().write.parquet(path, mode="overwrite"))
+        return spark.read.parquet(path)
 
     screened = stage("screened_records", lambda: tape.screen(raw_tape))
     stage("rejected_records", lambda: tape.rejected(screened))

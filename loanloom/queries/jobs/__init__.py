@@ -16,7 +16,7 @@ from loanloom.plans.stored_ledger import StoredLedger
 from loanloom.plans.tape_merge import MergedTape
 from loanloom.plans.tape_report import build_vintage_report
 from loanloom.queries.inputs import BOOK_AS_OF, TAPE_AS_OF, Inputs
-from loanloom.schema import CUSTOMERS, LOANS, PAYMENTS
+from loanloom.schema import CALENDAR, CUSTOMERS, LOANS, PAYMENTS
 from loanloom.scoring.features import LABEL
 from loanloom.scoring.model import PROBABILITY
 from loanloom.sources.book import read_book
@@ -53,17 +53,12 @@ def adhoc_view_query(
 
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed to a copy of the ledger, and give the outcome of each message."""
-    inputs = Inputs(spark, folder)
-    return _ledger_copy(inputs).append("feed", inputs.feed, inputs.loans, inputs.calendar)
+    return _ledger_copy(spark, folder).append("feed", Inputs(spark, folder).feed)
 
 
 def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a copy of the ledger, and give every row with how it changed."""
-    inputs = Inputs(spark, folder)
-    ledger = _ledger_copy(inputs)
-    ledger.merge("feed", inputs.feed, inputs.loans, inputs.calendar)
-    ledger.table.compact()
-    return ledger.read_with_changes("feed")
+    return _ledger_copy(spark, folder).merge_and_rewrite("feed", Inputs(spark, folder).feed)
 
 
 def terms_to_ledger(spark: SparkSession, folder: str, as_of: date = BOOK_AS_OF) -> DataFrame:
@@ -109,7 +104,6 @@ def tape_to_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return run.training.scored.select("loan_id", LABEL, PROBABILITY)
 
 
-def _ledger_copy(inputs: Inputs) -> StoredLedger:
-    ledger = StoredLedger(inputs.spark, scratch_folder(inputs.spark, "ledger"))
-    ledger.open_with(inputs.payments)
-    return ledger
+def _ledger_copy(spark: SparkSession, folder: str) -> StoredLedger:
+    book = read_book(spark, folder, [LOANS, CALENDAR, PAYMENTS])
+    return StoredLedger.from_book(spark, scratch_folder(spark, "ledger"), book)

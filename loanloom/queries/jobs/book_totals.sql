@@ -7,7 +7,8 @@ SELECT table_name,
 FROM unnest(['dim_customer', 'dim_loan', 'dim_date', 'fact_payments']) AS names (table_name)
 LEFT JOIN (
     SELECT 'dim_customer' AS table_name, [UNPACK(COLUMNS(*)::TEXT)] AS cells,
-           concat(income_band, employment_type, region) AS text, income AS amount, signup_date AS day
+           concat(income_band, employment_type, region) AS text, income AS amount,
+           signup_date AS day
     FROM dim_customer
     UNION ALL
     SELECT 'dim_loan', [UNPACK(COLUMNS(*)::TEXT)], concat(loan_type, loan_status), loan_amount,

@@ -8,7 +8,8 @@ FROM (VALUES
      'customer_id,age,income,income_band,employment_type,region,signup_date',
      (SELECT count(*) FROM stg_customer)),
     ('stg_loan',
-     'loan_id,customer_id,loan_type,loan_amount,interest_rate,term_months,origination_date,loan_status',
+     'loan_id,customer_id,loan_type,loan_amount,interest_rate,term_months,'
+         || 'origination_date,loan_status',
      (SELECT count(*) FROM stg_loan)),
     ('stg_payments',
      'payment_id,loan_id,due_date,paid_date,amount_due,amount_paid,days_late,status,dpd_bucket',

@@ -34,7 +34,8 @@ FROM (
                [count(*) - count(nullif(raw.term_months, '')),
                 count(nullif(raw.term_months, '')) - count(term_months)] AS term_months,
                [count(*) - count(nullif(raw.origination_date, '')),
-                count(nullif(raw.origination_date, '')) - count(origination_date)] AS origination_date,
+                count(nullif(raw.origination_date, '')) - count(origination_date)]
+                   AS origination_date,
                [count(*) - count(nullif(raw.loan_status, '')),
                 count(nullif(raw.loan_status, '')) - count(loan_status)] AS loan_status
         FROM typed_loans

@@ -1,15 +1,18 @@
 WITH cells AS (
     -- The extra row without a key keeps the columns of an empty table in the result.
     SELECT 'dim_customer' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (FROM dim_customer UNION ALL BY NAME SELECT NULL AS age))
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (FROM dim_customer UNION ALL BY NAME SELECT NULL AS age))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'dim_loan', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (FROM dim_loan UNION ALL BY NAME SELECT NULL AS loan_id))
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (FROM dim_loan UNION ALL BY NAME SELECT NULL AS loan_id))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'fact_payments', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (FROM fact_payments UNION ALL BY NAME SELECT NULL AS status))
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (FROM fact_payments UNION ALL BY NAME SELECT NULL AS status))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
 measured AS (

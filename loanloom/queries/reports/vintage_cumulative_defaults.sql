@@ -2,7 +2,8 @@
 WITH loan_ages AS (
     SELECT date_trunc('month', origination_date)::DATE AS vintage_month,
            date_diff('month', origination_date, defaulted_on) AS default_month,
-           unnest(generate_series(0, date_diff('month', origination_date, DATE '2025-06-01'))) AS age
+           unnest(generate_series(0, date_diff('month', origination_date, DATE '2025-06-01')))
+               AS age
     FROM stg_loan
     LEFT JOIN (
         SELECT loan_id, min(due_date) AS defaulted_on

@@ -38,7 +38,8 @@ shares AS (
 )
 SELECT names.feature,
        count(shares.feature) AS bins,
-       sum((greatest(a, 0.0001) - greatest(b, 0.0001)) * ln(greatest(a, 0.0001) / greatest(b, 0.0001)))
+       sum((greatest(a, 0.0001) - greatest(b, 0.0001))
+           * ln(greatest(a, 0.0001) / greatest(b, 0.0001)))
            FILTER (a + b IS NOT NULL) AS psi
 FROM unnest(['loan_amount', 'interest_rate', 'term_months', 'age', 'income', 'income_band',
              'employment_type']) AS names (feature)

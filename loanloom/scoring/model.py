@@ -60,7 +60,7 @@ class DefaultModel:
                 "Training needs both defaulted and other loans, "
                 f"but {defaults} of the {loans} training loans have defaulted"
             )
-        # MLlib averages the loss where this objective sums it, so the penalty shrinks with the rows.
+        # MLlib averages the loss where this objective sums it, so the penalty is averaged too.
         fitted = LogisticRegression(
             labelCol=LABEL,
             family="binomial",
@@ -127,7 +127,7 @@ class DefaultModel:
         return rows.withColumn(PROBABILITY, probability(self.log_odds()))
 
     def has_unseen_level(self) -> Column:
-        """Whether a row has a level that the model has never seen, and so scores as the baseline."""
+        """Whether a row has a level that the model has never seen. It scores as the baseline."""
         unseen = [F.isnotnull(name) & self._level_weight(name).isNull() for name in CATEGORIES]
         return F.greatest(*unseen)
 

@@ -73,7 +73,10 @@ def input_drift(features: DataFrame, applications: DataFrame) -> DataFrame:
     values = materialize(
         population.select("is_loan", F.inline(F.array(*map(_feature_value, INPUTS))))
         .groupBy("feature", "number", "label")
-        .agg(F.count_if("is_loan").alias("loans"), F.count_if(~F.col("is_loan")).alias("applicants")),
+        .agg(
+            F.count_if("is_loan").alias("loans"),
+            F.count_if(~F.col("is_loan")).alias("applicants"),
+        ),
         "input-values",
     )
     sizes = values.groupBy("feature").agg(
@@ -115,6 +118,6 @@ def _feature_value(name: str) -> Column:
 
 
 def _bin_share(side: str) -> Column:
-    """Aggregate: a bin's share of one side, at least ``SMALLEST_SHARE``; null if the side is empty."""
+    """Aggregate: a bin's share of one side, at least ``SMALLEST_SHARE``; null without rows."""
     share = F.try_divide(F.sum(side), F.max(f"all_{side}"))
     return F.when(share < SMALLEST_SHARE, SMALLEST_SHARE).otherwise(share)

@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.frames import collect_few
+from loanloom.operators.frames import collect_few, union_all
 from loanloom.scoring.features import LABEL, Encoding, labelled, model_features
 from loanloom.scoring.metrics import loan_count, ranked_scores, roc_auc
 from loanloom.scoring.model import PROBABILITY, DefaultModel, probability
@@ -62,7 +62,7 @@ def penalty_search(
     folds: int = FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Cross-validate each ``c`` on the same stratified folds, and mark the one with the least loss."""
+    """Cross-validate each ``c`` on the same stratified folds, and mark the one of least loss."""
     fold = F.col("fold")
     loans = materialize(stratified_folds(features, folds, seed), "folds")
     encoding = Encoding.fit(features)
@@ -75,14 +75,14 @@ def penalty_search(
     ]
     models = dict(zip(trials, run_together(features.sparkSession, fits)))
 
-    def out_of_fold(c: Decimal) -> Column:
-        log_odds = {held_out: models[c, held_out].log_odds() for held_out in range(folds)}
-        return F.struct(
-            F.lit(c).cast("decimal(5,3)").alias("c"),
-            _choose(fold, log_odds, "double").alias("log_odds"),
+    def score_fold(held_out: int) -> DataFrame:
+        by_penalty = F.map_from_arrays(
+            F.lit(list(grid)), F.array(*[models[c, held_out].log_odds() for c in grid])
         )
+        scores = F.explode(by_penalty).alias("c", "log_odds")
+        return loans.where(fold == held_out).select(fold, LABEL, scores)
 
-    scored = loans.select(fold, LABEL, F.inline(F.array(*map(out_of_fold, grid))))
+    scored = union_all(map(score_fold, range(folds)))
     log_odds = F.col("log_odds")
     loss = F.col("positives") * _softplus(-log_odds) + F.col("negatives") * _softplus(log_odds)
     return (

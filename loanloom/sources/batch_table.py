@@ -16,10 +16,9 @@ from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.session import estimated_bytes, fits_broadcast
+from loanloom.session import estimated_bytes
 from loanloom.sources.filesystem import Location
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
@@ -36,7 +35,7 @@ class Commit(NamedTuple):
 
 
 class BatchTable:
-    """A table of the given ``schema`` under ``path``.
+    """A table of the given ``schema`` under ``path``. Columns that a batch lacks are null.
 
     For upserts, give the ``key`` column and a ``resolve`` step that keeps the winning row of each
     key. An upsert writes only its own rows; they are merged with the stored ones on reading.
@@ -82,17 +81,23 @@ class BatchTable:
         """The latest value of every note."""
         return self._notes(self._marker_names())
 
-    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` the named batch.
-
-        ``keys`` restricts the result to those unique keys before anything is merged.
-        """
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` the named batch."""
+        settled, upserted = self._live_batches(before)
+        stored = self.read_batches(*settled)
+        if not upserted:
+            return stored
+        # While few keys have changed Spark broadcasts them, and the other rows are not shuffled.
+        changes = self.read_batches(*upserted)
+        contested = stored.join(changes, self.key, "left_semi").unionByName(changes)
+        untouched = stored.join(changes, self.key, "left_anti")
+        return untouched.unionByName(self.resolve(contested)).select(*self.schema.names)
+
+    def read_keys(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """Like ``read``, for only the given unique ``keys``. No other row is merged."""
         settled, upserted = self._live_batches(before)
-        stored, changes = self.read_batches(*settled), self.read_batches(*upserted)
-        if keys is not None:
-            stored, changes = (part.join(keys, self.key, "left_semi") for part in (stored, changes))
-        merged = self._merge(stored, changes, whole=keys is None) if upserted else stored
-        return merged.select(*self.schema.names)
+        versions = self.read_batches(*settled, *upserted).join(keys, self.key, "left_semi")
+        return self.resolve(versions) if upserted else versions
 
     def read_batches(self, *names: str) -> DataFrame:
         """The rows of the named batches, as they were written."""
@@ -118,15 +123,6 @@ class BatchTable:
         live = {*settled, *upserted}
         return [self._batch_path(name) for _, name in self._commits() if name not in live]
 
-    def _merge(self, stored: DataFrame, changes: DataFrame, whole: bool) -> DataFrame:
-        touched = changes.select(self.key)
-        if not (whole and fits_broadcast(touched)):
-            return self.resolve(stored.unionByName(changes))
-        # Few keys have changed, so the bulk of the table passes through without a shuffle.
-        contested = stored.join(F.broadcast(touched), self.key, "left_semi")
-        untouched = stored.join(F.broadcast(touched), self.key, "left_anti")
-        return untouched.unionByName(self.resolve(contested.unionByName(changes)))
-
     def _write(self, commit: Commit, rows: DataFrame, notes: dict[str, Any]) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", commit.name, re.ASCII):
             raise ValueError(f"A batch name takes letters, digits, '_' and '-': {commit.name!r}")
@@ -134,7 +130,7 @@ class BatchTable:
         if any(_parse_marker(marker).name == commit.name for marker in markers):
             return
         # A stopped attempt may have left files here. No marker names them, so no reader saw them.
-        typed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        typed = rows.to(self.schema.toNullable())
         typed.write.parquet(self._batch_path(commit.name), mode="overwrite")
         pending = self._markers / f"_{commit.name}"
         pending.write_line(json.dumps({**self._notes(markers), **notes}))

@@ -61,8 +61,9 @@ def read_text_csv(
     parts = []
     for header, files in layouts.items():
         require_columns(header, required, next(iter(files), path))
-        reader = spark.read.options(**DIALECT, multiLine=multiline).schema(text_schema(header))
-        part = reader.csv(path if len(layouts) == 1 else [_escape_glob(file) for file in files])
+        reader = spark.read.options(**DIALECT, multiLine=multiline, recursiveFileLookup=True)
+        source = path if len(layouts) == 1 else [_escape_glob(file) for file in files]
+        part = reader.csv(source, schema=text_schema(header))
         parts.append(part.withColumn(origin_column, F.col("_metadata")) if origin_column else part)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
@@ -81,7 +82,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """Group the files under ``path`` by their column names. Only first lines are read."""
-    files = sorted(unquote(file) for file in spark.read.text(path).inputFiles())
+    files = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         first_lines = pool.map(lambda file: Location(spark, file).first_line(), files)
     layouts = defaultdict(list)

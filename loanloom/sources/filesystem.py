@@ -69,10 +69,11 @@ class Location:
         folders = [self._path]
         while folders:
             for entry in self._fs.listStatus(folders.pop()):
+                path = entry.getPath()
                 if entry.isDirectory():
-                    folders.append(entry.getPath())
+                    folders.append(path)
                 else:
-                    files.append((str(entry.getPath()), entry.getLen(), entry.getModificationTime()))
+                    files.append((str(path), entry.getLen(), entry.getModificationTime()))
         return digest(sorted(files))
 
 

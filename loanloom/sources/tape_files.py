@@ -27,7 +27,8 @@ def read_tape(spark: SparkSession, path: str, multiline: bool = True) -> DataFra
 
     tape = read_text_csv(spark, path, TAPE_COLUMNS, multiline, origin_column="_origin")
     if "source_file" not in tape.columns:
-        tape = tape.withColumn("source_file", F.col("_origin.file_name"))
+        encoded_name = F.replace("_origin.file_name", F.lit("+"), F.lit("%2B"))
+        tape = tape.withColumn("source_file", F.url_decode(encoded_name))
     if "record_no" not in tape.columns:
         tape = _number_records(tape)
     return with_typed_record_no(tape.drop("_origin"))

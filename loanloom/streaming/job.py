@@ -17,7 +17,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``stream`` at an interval such as ``"1 minute"``, or else only what has arrived."""
+        """Process ``stream`` at an interval such as ``"1 minute"``, or only what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
         return writer.trigger(**trigger).start()

@@ -7,7 +7,6 @@ from loanloom.operators import delinquency
 from loanloom.operators.frames import add_up
 from loanloom.operators.staging import stage_payments
 from loanloom.plans.stored_ledger import StoredLedger
-from loanloom.schema import CALENDAR, LOANS, PAYMENTS
 from loanloom.sources.batch_table import BatchTable
 from loanloom.sources.book import Book
 from loanloom.streaming.job import BatchwiseJob
@@ -20,13 +19,10 @@ class LedgerUpsert(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, book: Book):
         super().__init__(spark, folder)
-        self.book = book
-        self.ledger = StoredLedger(spark, folder)
-        self.ledger.open_with(book[PAYMENTS])
+        self.ledger = StoredLedger.from_book(spark, folder, book)
 
     def apply_batch(self, name: str, rows: DataFrame) -> None:
-        self.ledger.merge(name, rows, self.book[LOANS], self.book[CALENDAR])
-        self.ledger.table.compact_if_due()
+        self.ledger.merge(name, rows)
 
     def read(self) -> DataFrame:
         return self.ledger.read()

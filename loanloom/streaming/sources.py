@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from loanloom.schema import TAPE_COLUMNS
-from loanloom.sources.csv_files import DIALECT, require_columns, text_schema
+from loanloom.sources.csv_files import DIALECT, files_by_header, require_columns, text_schema
 from loanloom.sources.tape_files import with_typed_record_no
 
 NUMBERED_TAPE_COLUMNS = ("record_no", "source_file", *TAPE_COLUMNS)
@@ -25,10 +25,14 @@ def parquet_stream(
 def tape_stream(
     spark: SparkSession,
     folder: str,
-    columns: Sequence[str] = NUMBERED_TAPE_COLUMNS,
+    columns: Sequence[str] | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Tape files with the agreed ``columns``. A file with another header stops the stream."""
+    """Tape files with the agreed ``columns``. A file with another header stops the stream.
+
+    By default these are the columns of the files that have arrived, or else the required ones.
+    """
+    columns = columns or next(iter(files_by_header(spark, folder)), NUMBERED_TAPE_COLUMNS)
     require_columns(columns, NUMBERED_TAPE_COLUMNS, "The layout of a tape stream")
     reader = _reader(spark, files_per_batch).options(**DIALECT, multiLine=True, enforceSchema=False)
     return with_typed_record_no(reader.schema(text_schema(columns)).csv(folder))

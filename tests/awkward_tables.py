@@ -35,11 +35,11 @@ DAYS += [date(2021, 1, 31), date(2024, 2, 29), date(2025, 5, 31), date(2025, 6,
 TEXT = ["", " ", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#7", "日本😀", None]
 REGIONS = ["North", "NORTH", "Nórth", "No\N{COMBINING ACUTE ACCENT}rth", "North ", "Unknown", None]
 BANDS = ["<25k", "25k-50k", "100k+", "50K-75K", "Unknown", "", None]
-JOBS = ["Salaried", "Unemployed", "Self-Employed", "self-employed", "\N{FULLWIDTH TILDE}", "😀", None]
+JOBS = ["Salaried", "Unemployed", "Self-Employed", "self-employed", "ｶﾌｪ", "😀", None]
 LOAN_TYPES = ["Auto", "Auto", "auto", "Autó", "Home", *TEXT]
 LOAN_STATUSES = ["ACTIVE"] * 4 + ["DEFAULTED"] * 3 + [" defaulted ", "DEFAULTED ", "DEFAULTED\t"]
 STATUSES = ["PAID", "PAID", "LATE", "DEFAULTED", " defaulted", "paid  ", "PAID\t", "", None]
-PRINCIPALS = ["1200", "1000.50", "0.30", "0.01", "25000.10", "999999999999.99", "0", "-1250.06", None]
+PRINCIPALS = ["1200", "1000.5", "0.3", "0.01", "25000.1", "999999999999.99", "0", "-1250.06", None]
 AMOUNTS = ["100", "100", "100", "83.38", "0", "0.01", "-35", "9999999999.99", None]
 RATES = ["5.5", "15", "15.01", "999.99", "-1", None]
 TERMS = [12, 12, 36, 60, 4, 1, 0, -12, INT_MAX, None]
@@ -57,7 +57,10 @@ TAPE_STATUSES = ["Charged Off", "Default", "Current", "In Grace Period", "Late (
 # For each tape column: its readable values, and its missing or unreadable ones.
 TAPE_VALUES = {
     "description": (["plain"], [*TEXT, 'long, "quoted"\n' * 3000]),
-    "id": ([*range(1, 200), " 12.0 ", "+7", "-4", "007", LONG_MAX], ["1.5", *NOT_NUMBERS, *MISSING]),
+    "id": (
+        [*range(1, 200), " 12.0 ", "+7", "-4", "007", LONG_MAX],
+        ["1.5", *NOT_NUMBERS, *MISSING],
+    ),
     "member_id": ([5] * 20 + [*range(1, 30), "5.00", *MISSING], [LONG_MAX + 1, *NOT_NUMBERS]),
     "loan_amnt": (
         ["3600", " 1000.005", "0.18", "0.54", "-0.9", "0", "999999999999.994"],

@@ -2,10 +2,11 @@
 
 import csv
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from textwrap import dedent
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,11 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.sources.filesystem import Location
+
 
 class Stopped(Exception):
     """Stands in for a crash of the application."""
 
 
+def stop_after(last_stage: str) -> Callable[[str], None]:
+    """A progress listener that stops the job once it has finished the named stage."""
+
+    def listen(stage: str) -> None:
+        if stage == last_stage:
+            raise Stopped
+
+    return listen
+
+
+def crash_on_commit(table_name: str) -> AbstractContextManager:
+    """Within this block, the named batch table writes its files but stops before the commit."""
+    rename = Location.rename
+
+    def rename_or_stop(marker: Location, target: Location) -> None:
+        if f"/{table_name}/commits/" in target.path:
+            raise Stopped
+        rename(marker, target)
+
+    return patch.object(Location, "rename", rename_or_stop)
+
+
 def arrow_table(schema: str, values: Iterable[Sequence]) -> pa.Table:
     """An Arrow table with a Spark schema. Values may be given as text, which is cast."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -50,7 +50,7 @@ def test_borrower_counts_are_within_five_percent(spark, any_folder):
 def test_borrower_counts_hold_beyond_the_size_of_the_sketch(spark):
     ids = spark.range(300_000).select(F.col("id").alias("loan_id"))
     loans = ids.withColumn("customer_id", F.expr("loan_id div 2"))
-    payments = ids.selectExpr("loan_id", "DATE '2024-03-09' AS due_date", "int(loan_id < 1e5) days_late")
+    payments = ids.selectExpr("*", "DATE '2024-03-09' due_date", "int(loan_id < 1e5) days_late")
     [(_, installments, *borrowers)] = rows(estimates.late_borrowers(loans, payments))
     assert installments == 300_000
     assert borrowers == pytest.approx([150_000, 50_000, 50_000], rel=0.05)
@@ -65,6 +65,6 @@ def test_exposure_percentiles_follow_the_exact_ranks(spark, any_folder):
         lowest = 100 * bisect_left(totals, total) / len(totals) - 1
         highest = 100 * bisect_right(totals, total) / len(totals) + 2
         assert max(lowest, 1) <= percentile <= min(highest, 100)
-    placed = sorted({row[1:] for row in result})
+    placed = [percentile for _, percentile in sorted({row[1:] for row in result})]
     assert len(placed) == len(set(totals))
-    assert [percentile for _, percentile in placed] == sorted(percentile for _, percentile in placed)
+    assert placed == sorted(placed)

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from loanloom.plans.risk_scores import score_with_saved_model, train_and_export
 from loanloom.queries import jobs, kpis, risk
@@ -171,7 +170,7 @@ def test_expected_loss_multiplies_probability_exposure_and_loss_share(spark, boo
 
 
 def test_backtest_fits_each_year_on_earlier_loans_only(spark, book):
-    dated = Inputs(spark, book.folder).loans.select("loan_id", F.year("origination_date").alias("y"))
+    dated = Inputs(spark, book.folder).loans.selectExpr("loan_id", "year(origination_date) AS y")
     year = by_key(dated, "loan_id").y.reindex(book.loans.index).where(book.y.notna())
     testable = [y for y in sorted(year.dropna().unique()) if book.y[year < y].nunique() == 2]
     result = by_key(risk.model_backtest_by_year(spark, book.folder), "test_year")
