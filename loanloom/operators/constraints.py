@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.columns import or_zero
 from loanloom.functions.parsing import is_blank, read_declared
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import flag_unmatched, lookup
@@ -66,8 +67,10 @@ def key_violations(book: Book) -> DataFrame:
         for link in table.foreign_keys:
             used = counts(table, link.column).where(F.isnotnull("key"))
             faulty_keys[link.name] = used.join(counts(link.parent, link.parent.key), "key", "anti")
-    faults = [keys.select(F.lit(rule).alias("rule"), "count") for rule, keys in faulty_keys.items()]
-    return union_all(faults).groupBy("rule").agg(F.sum("count").alias("n"))
+    return union_all(
+        keys.agg(F.lit(rule).alias("rule_name"), or_zero(F.sum("count")).alias("n"))
+        for rule, keys in faulty_keys.items()
+    )
 
 
 def type_rows(text: DataFrame, table: Table) -> DataFrame:

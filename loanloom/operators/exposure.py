@@ -75,7 +75,7 @@ def customer_exposures(exposures: DataFrame, customers: DataFrame) -> DataFrame:
 
 def rank_customers(by_customer: DataFrame, top_n: int | None = None) -> DataFrame:
     """Rank ``customer_exposures``, largest first: all of them, or the ranks up to ``top_n``."""
-    ranked = rank_by_amount(by_customer, "total_ead", "risk_rank")
+    ranked = rank_by_amount(by_customer, "customer_id", "total_ead", "risk_rank")
     return ranked if top_n is None else ranked.where(F.col("risk_rank") <= top_n)
 
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanloom.session import estimated_bytes, shuffle_partitions
+
+MIN_BYTES_TO_EXPAND = 64 * 1024
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
@@ -28,6 +32,15 @@ def last_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     return _one_per_key(rows, key, order_by, F.max_by)
 
 
+def spread_for_expansion(loans: DataFrame, key: str, sized_like: DataFrame) -> DataFrame:
+    """Share out loans that are about to become some thirty installments each.
+
+    Spark sizes tasks by what they read, which leaves too few of them for what they will write.
+    """
+    wanted = 1 + estimated_bytes(sized_like) // MIN_BYTES_TO_EXPAND
+    return loans.repartition(min(wanted, shuffle_partitions(loans.sparkSession)), key)
+
+
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, and fail instead of cutting it short if it is not."""
     collected = rows.take(limit + 1)

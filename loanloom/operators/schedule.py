@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.arithmetic import level_installment, money_total
 from loanloom.functions.columns import or_zero
 from loanloom.functions.labels import ACTIVE, DEFAULTED, LATE, PAID, clean_status
+from loanloom.operators.frames import spread_for_expansion
 from loanloom.operators.windows import SlicedWindow
 
 DAYS_PER_INSTALLMENT = 30
@@ -34,13 +35,13 @@ def apply_outcomes(loans: DataFrame, notices: DataFrame, as_of: date) -> DataFra
     """
     plans = _plans(loans, as_of)
     numbered = SlicedWindow.over(plans, ["loan_id"]).with_running_total("ids_used", "due").result()
-    outcomes = _outcomes(notices, plans)
+    spread = spread_for_expansion(numbered, "loan_id", sized_like=loans)
 
     m, due_date = F.col("m"), F.col("due_date")
     missed = F.coalesce(m >= F.col("first_default"), F.lit(False))
     delay = F.col("delay")
     return (
-        _installments(numbered.join(outcomes, "loan_id", "left"))
+        _installments(spread.join(_outcomes(notices, plans), "loan_id", "left"))
         .withColumn("delay", or_zero(F.try_element_at("delays", m)))
         .select(
             (F.col("ids_used") - F.col("due") + m).alias("payment_id"),

@@ -144,27 +144,30 @@ class SlicedWindow:
         return replace(self, rows=joined.withColumn(name, corrected).select(*rows.columns))
 
 
-def rank_by_amount(rows: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add the rank by a non-null money ``amount``, largest first, with gaps after ties.
+def rank_by_amount(rows: DataFrame, key: str, amount: str, name: str) -> DataFrame:
+    """Rank rows that have a unique ``key`` by a non-null ``amount``, largest first, ties alike.
 
     Ties are counted before anything is sorted, and the distinct amounts are sliced by magnitude
     in steps of 0.1%. A decimal has fewer than 200,000 such steps, whatever the data, so nothing
-    is sampled and the result can be published as a view.
+    is sampled and the result can be published as a view. Ranks return to their rows by a salted
+    join, in which each amount is copied only for the salts that its rows have.
     """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(key), shuffle_partitions(rows.sparkSession)))
     order = F.col("_descending")
-    ties = rows.groupBy(amount).agg(F.count("*").alias("_ties"))
+    ties = (
+        salted.groupBy(amount)
+        .agg(F.count("*").alias("_ties"), F.collect_set("_salt").alias("_salts"))
+        .withColumn("_descending", -F.col(amount))
+    )
+    magnitude = F.floor(F.signum(order) * F.log1p(F.abs(order)) * 1000)
+    rank = F.col("_through") - F.col("_ties") + 1
     ranks = (
-        SlicedWindow.sliced_by(
-            ties.withColumn("_descending", -F.col(amount)),
-            F.floor(F.signum(order) * F.log1p(F.abs(order)) * 1000),
-            order_by=["_descending"],
-        )
+        SlicedWindow.sliced_by(ties, magnitude, order_by=["_descending"])
         .with_running_total("_through", "_ties")
         .result()
-        .select(amount, (F.col("_through") - F.col("_ties") + 1).alias(name))
+        .select(amount, F.explode("_salts").alias("_salt"), rank.alias(name))
     )
-    # Both sides arrive straight from a shuffle, so adaptive execution splits a frequent amount.
-    return rows.join(ranks, amount).select(*rows.columns, name)
+    return salted.join(ranks, [amount, "_salt"]).select(*rows.columns, name)
 
 
 def _group_hash(group_by: Sequence[str]) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from loanloom.operators.tape_ledger import rebuild_ledger
 from loanloom.operators.vintage import COHORT
 from loanloom.plans.progress import Progress, StageListener
 from loanloom.plans.views import publish_views
-from loanloom.schema import CALENDAR, CUSTOMERS, LOANS, PAYMENTS
+from loanloom.schema import CALENDAR, CUSTOMERS, LOANS, PAYMENTS, STAR
+from loanloom.session import run_together
 from loanloom.sources.book import Book, table_path
 from loanloom.sources.filesystem import Location
 from loanloom.sources.tape_files import read_tape
@@ -30,7 +32,7 @@ def build_vintage_report(
 
     Of the records that share a loan id, the last one counts. The others are kept in
     ``superseded_records`` and unusable ones in ``rejected_records``. Every stage is a Parquet
-    table in ``output``; after a stop, the same call continues with the first unfinished one.
+    table in ``output``; after a stop, the same call does only the unfinished ones.
     """
     raw_tape = read_tape(spark, tape_path)
     inputs = (Location(spark, tape_path).fingerprint(), as_of)
@@ -42,16 +44,18 @@ def build_vintage_report(
         return spark.read.parquet(path)
 
     screened = stage("screened_records", lambda: tape.screen(raw_tape))
-    stage("rejected_records", lambda: tape.rejected(screened))
     records = stage("current_records", lambda: tape.current_records(tape.accepted(screened)))
-    stage("superseded_records", lambda: _superseded(tape.accepted(screened), records))
-    builders = {
-        CUSTOMERS: lambda: tape.build_customers(records),
-        LOANS: lambda: tape.build_loans(records).select(*LOANS.columns),
-        CALENDAR: lambda: calendar_since_earliest(records, "issue_d", as_of),
-        PAYMENTS: lambda: rebuild_ledger(records, as_of).select(*PAYMENTS.columns),
+    independent = {
+        PAYMENTS.name: lambda: rebuild_ledger(records, as_of).select(*PAYMENTS.columns),
+        CUSTOMERS.name: lambda: tape.build_customers(records),
+        LOANS.name: lambda: tape.build_loans(records).select(*LOANS.columns),
+        CALENDAR.name: lambda: calendar_since_earliest(records, "issue_d", as_of),
+        "rejected_records": lambda: tape.rejected(screened),
+        "superseded_records": lambda: _superseded(tape.accepted(screened), records),
     }
-    book = {table: stage(table.name, build) for table, build in builders.items()}
+    stages = [partial(stage, name, build) for name, build in independent.items()]
+    stored = dict(zip(independent, run_together(spark, stages)))
+    book = {table: stored[table.name] for table in STAR}
     progress.run("key_check", lambda: require_sound_keys(book))
     publish_views(spark, book)
     return stage("vintage_report", lambda: spark.table("kpi_vintage_analysis")).orderBy(*COHORT)
@@ -59,7 +63,7 @@ def build_vintage_report(
 
 def require_sound_keys(book: Book) -> None:
     """Fail, naming every broken rule, unless all primary and foreign keys of the book hold."""
-    if broken := sorted(key_violations(book).collect()):
+    if broken := sorted(key_violations(book).where(F.col("n") > 0).collect()):
         found = ", ".join(f"{rule} ({rows} rows)" for rule, rows in broken)
         raise ValueError(f"The book breaks its keys: {found}")
 

@@ -1,13 +1,30 @@
 """Publishing the staging and KPI views, so that analysts can query them in SQL."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators import default_rates, delinquency, exposure, staging, vintage
 from loanloom.operators.frames import union_all
 from loanloom.schema import CUSTOMERS, LOANS, PAYMENTS
-from loanloom.sources.book import Book
+from loanloom.session import run_together
+from loanloom.sources.book import Book, read_table, table_path
 from loanloom.sources.csv_files import write_csv
+from loanloom.sources.scratch import materialize
+
+Views = dict[str, DataFrame]
+
+
+class Aggregates(NamedTuple):
+    """The passes over the book that the KPIs are derived from."""
+
+    months: DataFrame
+    segments: DataFrame
+    buckets: DataFrame
+    vintages: DataFrame
+    balances: DataFrame
 
 
 def publish_views(spark: SparkSession, book: Book) -> list[str]:
@@ -15,26 +32,40 @@ def publish_views(spark: SparkSession, book: Book) -> list[str]:
 
     The views store nothing. Each query on them is optimised as a whole and reads the book anew.
     """
-    staged = {
-        "stg_customer": staging.stage_customers(book[CUSTOMERS]),
-        "stg_loan": staging.stage_loans(book[LOANS]),
-        "stg_payments": staging.stage_payments(book[PAYMENTS]),
-    }
+    staged = _staging_views(book)
     _create_views(staged)
-    kpis = _kpi_views(*map(spark.table, staged))
+    customers, loans, payments = map(spark.table, staged)
+    kpis = _kpi_views(customers, loans, _aggregates(customers, loans, payments))
     _create_views(kpis)
     return [*staged, *kpis]
 
 
-def list_views(spark: SparkSession, names: list[str]) -> list[str]:
-    """Those of the given names that the catalog lists as views."""
+def store_kpis(spark: SparkSession, book: Book, output: str) -> Views:
+    """Overwrite one Parquet table per KPI under ``output``, and return the tables as stored.
+
+    Dashboards can then read the KPIs without a pass over the book. The aggregates that several
+    KPIs share are computed once, so all thirteen together take three passes over the ledger.
+    """
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(table_path(output, name), mode="overwrite")
+        return read_table(spark, output, name)
+
+    customers, loans, payments = _staging_views(book).values()
+    aggregates = _aggregates(customers, loans, payments)
+    shared = run_together(spark, [partial(materialize, rows, "kpis") for rows in aggregates])
+    kpis = _kpi_views(customers, loans, Aggregates(*shared))
+    return dict(zip(kpis, run_together(spark, [partial(store, *kpi) for kpi in kpis.items()])))
+
+
+def list_views(spark: SparkSession, names: list[str]) -> Views:
+    """Those of the given names that the catalog lists as views, each read by its name."""
     listed = spark.sql("SHOW VIEWS").where(F.col("viewName").isin(names))
-    return sorted({view.viewName for view in listed.collect()})
+    return {view.viewName: spark.table(view.viewName) for view in listed.collect()}
 
 
-def describe_views(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The columns and the number of rows of each named view."""
-    views = {name: spark.table(name) for name in names}
+def describe(views: Views) -> DataFrame:
+    """The columns and the number of rows of each view."""
     return union_all(
         view.agg(
             F.lit(name).alias("view_name"),
@@ -53,13 +84,28 @@ def run_sql(spark: SparkSession, book: Book, sql: str, output: str | None = None
     return write_csv(answer, output) if output else answer
 
 
-def _kpi_views(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
-    months = default_rates.by_month(loans)
-    segments = default_rates.by_segment(loans, customers)
-    totals = exposure.loan_totals(payments)
-    exposures = exposure.defaulted_exposures(loans, totals)
+def _staging_views(book: Book) -> Views:
+    return {
+        "stg_customer": staging.stage_customers(book[CUSTOMERS]),
+        "stg_loan": staging.stage_loans(book[LOANS]),
+        "stg_payments": staging.stage_payments(book[PAYMENTS]),
+    }
+
+
+def _aggregates(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> Aggregates:
+    return Aggregates(
+        months=default_rates.by_month(loans),
+        segments=default_rates.by_segment(loans, customers),
+        buckets=delinquency.delinquency_buckets(payments),
+        vintages=vintage.vintage_analysis(loans, payments),
+        balances=exposure.loan_totals(payments).select("loan_id", "balance", "ever_delinquent"),
+    )
+
+
+def _kpi_views(customers: DataFrame, loans: DataFrame, aggregates: Aggregates) -> Views:
+    months, segments, buckets, vintages, balances = aggregates
+    exposures = exposure.defaulted_exposures(loans, balances)
     by_customer = exposure.customer_exposures(exposures, customers)
-    vintages = vintage.vintage_analysis(loans, payments)
     return {
         "kpi_default_rate_overall": default_rates.overall(loans),
         "kpi_default_rate_by_month": months,
@@ -67,8 +113,8 @@ def _kpi_views(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> d
         "kpi_default_rate_rolling_avg": default_rates.rolling_average(months),
         "kpi_default_rate_by_segment": segments,
         "kpi_funnel": default_rates.funnel(segments),
-        "kpi_delinquency_buckets": delinquency.delinquency_buckets(payments),
-        "kpi_portfolio_at_risk": exposure.portfolio_at_risk(totals),
+        "kpi_delinquency_buckets": buckets,
+        "kpi_portfolio_at_risk": exposure.portfolio_at_risk(balances),
         "kpi_ead_lgd": exposure.loss_given_default(exposures),
         "kpi_recovery_rate": exposure.recovery_rate(exposures),
         "kpi_top_risky_customers": exposure.rank_customers(by_customer),
@@ -77,6 +123,6 @@ def _kpi_views(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> d
     }
 
 
-def _create_views(views: dict[str, DataFrame]) -> None:
+def _create_views(views: Views) -> None:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

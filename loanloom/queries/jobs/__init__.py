@@ -8,8 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import tape
+from loanloom.operators.audit import HANDOVER_TOTALS, control_totals
 from loanloom.plans import views
-from loanloom.plans.exports import export_ledger_from_terms
+from loanloom.plans.exports import export_book, export_ledger_from_terms
 from loanloom.plans.rebuilt_ledger import RebuiltLedger
 from loanloom.plans.risk_scores import score_tape, train_and_export
 from loanloom.plans.stored_ledger import StoredLedger
@@ -22,26 +23,33 @@ from loanloom.scoring.model import PROBABILITY
 from loanloom.sources.book import read_book
 from loanloom.sources.scratch import materialize, scratch_folder
 
-# Loans, principal and exposure at default by fiscal quarter of origination and region.
+# Loans, principal and exposure at default by fiscal quarter of origination and region. Loans are
+# summed per borrower before the join with customers, which keeps a large borrower cheap.
 EXPOSURE_BY_QUARTER_AND_REGION = """
-    SELECT days.fiscal_period,
-           customers.region,
-           count(*) AS loans,
-           CAST(sum(loans.loan_amount) AS DECIMAL(24, 2)) AS principal,
-           count(exposures.loan_id) AS exposed_loans,
-           CAST(coalesce(sum(exposures.ead), 0) AS DECIMAL(24, 2)) AS total_ead
-    FROM stg_loan AS loans
-    JOIN dim_date AS days ON days.date_key = loans.origination_date
-    JOIN stg_customer AS customers USING (customer_id)
-    LEFT JOIN kpi_ead_lgd AS exposures ON exposures.loan_id = loans.loan_id
-    GROUP BY days.fiscal_period, customers.region
+    WITH borrowers AS (
+        SELECT fiscal_period, customer_id, count(*) AS loans, count(ead) AS exposed_loans,
+               sum(stg_loan.loan_amount) AS principal, sum(ead) AS ead
+        FROM stg_loan
+        JOIN dim_date ON date_key = origination_date
+        LEFT JOIN kpi_ead_lgd USING (loan_id)
+        GROUP BY fiscal_period, customer_id
+    )
+    SELECT fiscal_period,
+           region,
+           sum(loans) AS loans,
+           CAST(sum(principal) AS DECIMAL(24, 2)) AS principal,
+           sum(exposed_loans) AS exposed_loans,
+           CAST(coalesce(sum(ead), 0) AS DECIMAL(24, 2)) AS total_ead
+    FROM borrowers
+    JOIN stg_customer USING (customer_id)
+    GROUP BY fiscal_period, region
 """
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the sixteen views, and list each with its columns and number of rows."""
     published = views.publish_views(spark, read_book(spark, folder, [CUSTOMERS, LOANS, PAYMENTS]))
-    return views.describe_views(spark, views.list_views(spark, published))
+    return views.describe(views.list_views(spark, published))
 
 
 def adhoc_view_query(
@@ -51,6 +59,18 @@ def adhoc_view_query(
     return views.run_sql(spark, read_book(spark, folder), sql)
 
 
+def store_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the thirteen KPIs as tables, and list each with its columns and number of rows."""
+    book = read_book(spark, folder, [CUSTOMERS, LOANS, PAYMENTS])
+    return views.describe(views.store_kpis(spark, book, scratch_folder(spark, "kpis")))
+
+
+def book_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the book as four CSV folders, and give the control totals of the written files."""
+    written = export_book(spark, read_book(spark, folder), scratch_folder(spark, "book"))
+    return control_totals(written).select(*HANDOVER_TOTALS)
+
+
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed to a copy of the ledger, and give the outcome of each message."""
     return _ledger_copy(spark, folder).append("feed", Inputs(spark, folder).feed)

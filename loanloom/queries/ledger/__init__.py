@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import schedule
+from loanloom.operators.calendar import calendar_for_book
 from loanloom.queries.inputs import BOOK_AS_OF, Inputs
 
 
@@ -36,3 +37,9 @@ def schedule_reconcile(spark: SparkSession, folder: str, as_of: date = BOOK_AS_O
     inputs = Inputs(spark, folder)
     expected = schedule.expand_schedule(inputs.loans, as_of)
     return schedule.reconcile_schedule(expected, inputs.payments)
+
+
+def book_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar of the whole fiscal years in which the book has any loan or payment date."""
+    inputs = Inputs(spark, folder)
+    return calendar_for_book(inputs.loans, inputs.payments)

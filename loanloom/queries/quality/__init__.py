@@ -30,6 +30,11 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.load_summary(read_book(spark, folder))
 
 
+def check_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored rows that break each primary and foreign key."""
+    return constraints.key_violations(read_book(spark, folder))
+
+
 def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Statuses and income bands outside their documented values."""
     return audit.stray_values(read_book(spark, folder, [CUSTOMERS, LOANS, PAYMENTS]))

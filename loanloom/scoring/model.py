@@ -32,7 +32,8 @@ PROBABILITY = "default_probability"
 INTERCEPT = "(intercept)"
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
+# A few extreme inputs make the solver crawl for a while. A looser tolerance would stop it there.
+TOLERANCE = 1e-12
 
 SAVED_SCHEMA = "input string, level string, weight double"
 
@@ -49,7 +50,9 @@ class DefaultModel:
     level_weights: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(cls, vectors: DataFrame, encoding: Encoding, c: float = 1.0) -> DefaultModel:
+    def fit(
+        cls, vectors: DataFrame, encoding: Encoding, c: float = 1.0, tolerance: float = TOLERANCE
+    ) -> DefaultModel:
         """Minimise the summed log loss plus the squared weights over ``2 * c``.
 
         ``vectors`` are labelled rows from ``encoding.vectorize``. The intercept is not penalised.
@@ -67,7 +70,7 @@ class DefaultModel:
             regParam=1 / (c * loans),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=tolerance,
         ).fit(vectors)
         weights = dict(zip(encoding.terms, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(

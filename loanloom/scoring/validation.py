@@ -23,6 +23,8 @@ from loanloom.sources.scratch import materialize
 # Candidates for c, the inverse strength of the penalty.
 PENALTY_GRID = tuple(map(Decimal, ("0.001", "0.01", "0.1", "1", "10")))
 FOLDS = 4
+# The models of a search are only compared, never used, so their fits may stop sooner.
+SEARCH_TOLERANCE = 1e-7
 MAX_YEARS = 10_000
 
 
@@ -70,7 +72,7 @@ def penalty_search(
 
     trials = list(product(grid, range(folds)))
     fits = [
-        partial(DefaultModel.fit, vectors.where(fold != held_out), encoding, float(c))
+        partial(DefaultModel.fit, vectors.where(fold != held_out), encoding, float(c), SEARCH_TOLERANCE)
         for c, held_out in trials
     ]
     models = dict(zip(trials, run_together(features.sparkSession, fits)))

@@ -12,19 +12,6 @@ from loanloom.sources.filesystem import Location
 
 Book = Mapping[Table, DataFrame]
 
-# A load writes each table's accepted and refused rows into these two subfolders.
-LOADED_ROWS, REFUSED_ROWS = "refused=false", "refused=true"
-
-
-def open_book(spark: SparkSession, folder: str, tables: Sequence[Table] = STAR) -> Book:
-    """Read the book from a folder of Parquet tables, of a loaded database, or of CSV files."""
-    first = tables[0].name
-    if Location(spark, table_path(folder, first)).exists():
-        return read_book(spark, folder, tables)
-    if Location(spark, f"{folder}/{first}/{LOADED_ROWS}").exists():
-        return read_loaded_book(spark, folder, tables)
-    return read_csv_book(spark, folder, tables)
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of Parquet tables keeps the table ``name``."""
@@ -46,17 +33,6 @@ def read_catalog_book(spark: SparkSession, database: str, tables: Sequence[Table
     return {table: spark.table(f"{database}.{table.name}") for table in tables}
 
 
-def read_loaded_book(spark: SparkSession, folder: str, tables: Sequence[Table] = STAR) -> Book:
-    """Read the book from the folder of a loaded database, in a session that lacks its catalog."""
-    for table in tables:
-        if not Location(spark, f"{folder}/{table.name}/_SUCCESS").exists():
-            raise FileNotFoundError(f"The load of {table.name} into {folder} has not finished")
-    return {
-        table: spark.read.schema(table.schema).parquet(f"{folder}/{table.name}/{LOADED_ROWS}")
-        for table in tables
-    }
-
-
 def read_csv_book(spark: SparkSession, folder: str, tables: Sequence[Table] = STAR) -> Book:
     """Read a book from trusted CSV files. A value that is not of its type fails the job."""
     return {

@@ -24,6 +24,7 @@ DIALECT = {
 }
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+NONCHARACTER = "\ufdd0"
 HEADER_READERS = 32
 
 
@@ -71,7 +72,8 @@ def read_text_csv(
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A wrong header or a malformed value fails the job."""
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    # With another text declared as null, an empty field is still null but "" stays empty text.
+    return reader.csv(path, schema, nullValue=NONCHARACTER)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

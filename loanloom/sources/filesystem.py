@@ -66,7 +66,7 @@ class Location:
     def fingerprint(self) -> str:
         """A digest of the name, size and age of every file here. It changes when one does."""
         files = []
-        folders = [self._path]
+        folders = [match.getPath() for match in self._fs.globStatus(self._path) or ()]
         while folders:
             for entry in self._fs.listStatus(folders.pop()):
                 path = entry.getPath()

@@ -5,6 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom.session import settings
+
+# Ids that are remembered for good belong on disk, not on the heap. The session may overrule this.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its output and its checkpoint together under ``folder``.
@@ -20,7 +30,9 @@ class StreamJob(ABC):
         """Process ``stream`` at an interval such as ``"1 minute"``, or only what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        state_store = {name: self.spark.conf.get(name, value) for name, value in ON_DISK.items()}
+        with settings(self.spark, state_store):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

@@ -24,8 +24,8 @@ COHORT_SCHEMA = (
 class DailyPostings(BatchwiseJob):
     """Totals of the payment feed per posting day and status, counting each message once.
 
-    A copy may arrive at any time, so the state holds the id of every message seen, and no more
-    of it. Run this job with the RocksDB state store, which ``build_session`` selects.
+    A copy may arrive at any time, so the state holds the id of every message seen, and nothing
+    else of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanloom.operators import joins, windows
-from loanloom.session import build_session
+from loanloom.session import build_session, settings
 from tests.awkward_tables import awkward_tables, empty_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.joins import lookup
 from loanloom.operators.windows import SlicedWindow, rank_by_amount
-from tests.support import physical_plan, rows, settings
+from loanloom.session import settings
+from tests.support import physical_plan, rows
 
 ROWS = 6000
 
@@ -58,7 +59,13 @@ def test_sliced_window_spreads_a_hot_group(skewed):
 def test_rank_by_amount_equals_the_plain_rank(skewed):
     amounts = skewed.selectExpr("id", "(value * pow(7, id % 20) / 100)::decimal(24,2) AS amount")
     plain = amounts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("amount"))))
-    assert rows(rank_by_amount(amounts, "amount", "rank")) == rows(plain)
+    assert rows(rank_by_amount(amounts, "id", "amount", "rank")) == rows(plain)
+
+
+def test_rank_by_amount_spreads_a_hot_amount(spark, skewed, as_if_large):
+    amounts = skewed.selectExpr("id", "coalesce(key, 7)::decimal(24,2) AS amount")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert busiest_task_share(rank_by_amount(amounts, "id", "amount", "rank")) < 0.1
 
 
 @pytest.fixture

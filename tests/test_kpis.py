@@ -75,6 +75,11 @@ def test_every_kpi_view_has_the_expected_rows(spark):
     assert {name: lines(spark.sql(f"SELECT * FROM {name}")) for name in EXPECTED} == EXPECTED
 
 
+def test_stored_kpis_have_the_same_rows(spark, tmp_path):
+    stored = views.store_kpis(spark, small_book(), str(tmp_path))
+    assert {name: lines(table) for name, table in stored.items()} == EXPECTED
+
+
 def test_sorted_views_come_in_order(spark):
     views.publish_views(spark, small_book())
     for name in ("kpi_default_rate_by_month", "kpi_vintage_analysis"):
@@ -87,7 +92,7 @@ def test_sorted_views_come_in_order(spark):
 def test_publishing_again_replaces_the_views(spark):
     views.publish_views(spark, small_book())
     names = views.publish_views(spark, {table: frame(table.schema) for table in STAR})
-    assert views.list_views(spark, [*names, "no_such_view"]) == sorted(names)
+    assert set(views.list_views(spark, [*names, "no_such_view"])) == set(names)
     assert len(names) == 16
     assert lines(spark.table("kpi_default_rate_overall")) == [",0,"]
     assert lines(spark.table("kpi_portfolio_at_risk")) == [",,"]

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from loanloom.operators.frames import collect_few, last_per_key
 from loanloom.plans.exports import export_book
 from loanloom.schema import CUSTOMERS, TAPE_COLUMNS
+from loanloom.session import settings
 from loanloom.sources import batch_table, scratch
 from loanloom.sources.batch_table import BatchTable
-from loanloom.sources.book import open_book, read_csv_book
+from loanloom.sources.book import read_csv_book
 from loanloom.sources.csv_files import MissingColumnsError, read_text_csv, write_csv
 from loanloom.sources.tape_files import read_tape
 from tests.small_book import TAPE_HEADER, TAPE_RECORDS, small_book, write_lines
-from tests.support import frame, lines, physical_plan, rows, settings
+from tests.support import frame, lines, physical_plan, rows
 
 TRICKY_TEXT = st.text(' ,"\\\r\n\t\x00#aé😀\N{ZERO WIDTH NO-BREAK SPACE}', min_size=1, max_size=6)
 
@@ -37,7 +38,7 @@ def test_any_text_survives_a_trip_through_csv(spark, values):
 def test_an_exported_book_reads_back_unchanged(spark, tmp_path):
     book = small_book()
     export_book(spark, book, str(tmp_path))
-    for table, stored in open_book(spark, str(tmp_path)).items():
+    for table, stored in read_csv_book(spark, str(tmp_path)).items():
         assert stored.dtypes == book[table].dtypes
         assert rows(stored) == rows(book[table])
 
