@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
 
-from loanloom.operators import joins, windows
-from loanloom.session import build_session, settings
+from loanloom.session import build_session
 from tests.awkward_tables import awkward_tables, empty_tables, write_tables
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -44,17 +45,13 @@ def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small tables down the paths that large ones take: salted joins and sliced windows."""
-    monkeypatch.setattr(windows, "MIN_SLICE_ROWS", 2)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_paths(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def any_folder(request: pytest.FixtureRequest) -> str:
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def any_folder(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Each folder in turn. The awkward one, which has the hot keys, is treated as a large one."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_folder")
+    with large_table_paths(spark) if request.param == "awkward" else nullcontext():
+        yield request.getfixturevalue(f"{request.param}_folder")

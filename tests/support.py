@@ -2,8 +2,8 @@
 
 import csv
 import math
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from textwrap import dedent
 from unittest.mock import patch
@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.operators import joins, windows
+from loanloom.session import settings
 from loanloom.sources.filesystem import Location
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands in for a crash of the application."""
@@ -43,6 +47,17 @@ def crash_on_commit(table_name: str) -> AbstractContextManager:
     return patch.object(Location, "rename", rename_or_stop)
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths that large ones take: salted joins and sliced windows."""
+    with (
+        patch.object(windows, "MIN_SLICE_ROWS", 2),
+        patch.object(joins, "HOT_KEY_SAMPLE", 0.5),
+        settings(spark, NO_BROADCAST),
+    ):
+        yield
+
+
 def arrow_table(schema: str, values: Iterable[Sequence]) -> pa.Table:
     """An Arrow table with a Spark schema. Values may be given as text, which is cast."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
