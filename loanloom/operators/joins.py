@@ -23,10 +23,13 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
     A dimension that fits is broadcast. Otherwise both sides are shuffled once: the rows of each
     hot key are spread over all tasks, and only those keys' dimension rows are copied to meet them.
+    For few rows, such as a micro-batch, only the part of the dimension that they need is shuffled.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
+    if fits_broadcast(wanted := rows.select(key)):
+        dimension = dimension.join(F.broadcast(wanted), key, "left_semi")
 
     is_hot = _is_hot(rows, key)
     salts = shuffle_partitions(rows.sparkSession)

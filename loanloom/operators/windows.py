@@ -194,6 +194,7 @@ def _sample_cuts(keys: DataFrame, group_by: Sequence[str], slices: int | None) -
         return []
 
     slices = 2 ** int(math.log2(min(slices, MAX_SLICES)))
+    # The sample grows with the slices, not with the rows: it has at most some 650,000 keys.
     sample = (
         keys.sample(min(1.0, SAMPLED_KEYS_PER_SLICE * slices / row_count), seed=0)
         .repartition(1)

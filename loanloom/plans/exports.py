@@ -21,7 +21,7 @@ from loanloom.operators.tape_ledger import rebuild_ledger
 from loanloom.schema import CALENDAR, CUSTOMERS, LOANS, PAYMENTS
 from loanloom.session import run_together
 from loanloom.sources.book import Book
-from loanloom.sources.csv_files import write_csv
+from loanloom.sources.csv_files import export_csv
 from loanloom.sources.scratch import cached
 from loanloom.sources.tape_files import read_tape
 
@@ -39,7 +39,7 @@ EXPORT_TOTALS = (
 
 def export_book(spark: SparkSession, book: Book, output: str) -> Book:
     """Overwrite one CSV folder per table under ``output``, and return the tables as written."""
-    writes = [partial(write_csv, rows, f"{output}/{table.name}") for table, rows in book.items()]
+    writes = [partial(export_csv, rows, output, table.name) for table, rows in book.items()]
     return dict(zip(book, run_together(spark, writes)))
 
 
@@ -61,9 +61,9 @@ def export_tape(spark: SparkSession, tape_path: str, output: str, as_of: date) -
 
 
 def quarantine_rejects(raw_tape: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with a tape's unusable records, whole, and return them as written."""
+    """Write a tape's unusable records, whole, to a new ``folder``, and return them as written."""
     rejects = tape.rejected(tape.screen(raw_tape))
-    rejects.write.parquet(folder, mode="overwrite")
+    rejects.write.parquet(folder)
     return raw_tape.sparkSession.read.schema(rejects.schema).parquet(folder)
 
 

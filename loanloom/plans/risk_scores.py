@@ -11,7 +11,7 @@ from loanloom.scoring.features import model_features
 from loanloom.scoring.metrics import classification_report
 from loanloom.scoring.model import PROBABILITY, DefaultModel, Training, score_applications, train
 from loanloom.session import run_together
-from loanloom.sources.csv_files import write_csv
+from loanloom.sources.csv_files import export_csv
 from loanloom.sources.scratch import materialize
 from loanloom.sources.tape_files import read_tape
 
@@ -30,7 +30,7 @@ class ScoringRun:
 def train_and_export(loans: DataFrame, customers: DataFrame, output: str) -> ScoringRun:
     """Train on three quarters of the labelled loans, test on the rest, and score them all.
 
-    In ``output``, this overwrites the folder ``model`` and the two CSV folders ``dim_risk_score``
+    In ``output``, this saves the ``model`` and overwrites the two CSV folders ``dim_risk_score``
     and ``holdout_metrics``.
     """
     spark = loans.sparkSession
@@ -39,10 +39,10 @@ def train_and_export(loans: DataFrame, customers: DataFrame, output: str) -> Sco
 
     def measure() -> Row:
         report = classification_report(training.held_out)
-        return write_csv(report, f"{output}/holdout_metrics").first()
+        return export_csv(report, output, "holdout_metrics").first()
 
     exports = [
-        partial(write_csv, scores, f"{output}/dim_risk_score"),
+        partial(export_csv, scores, output, "dim_risk_score"),
         measure,
         partial(training.model.save, spark, f"{output}/model"),
     ]

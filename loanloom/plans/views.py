@@ -77,7 +77,7 @@ def describe(views: Views) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, book: Book, sql: str, output: str | None = None) -> DataFrame:
-    """Answer SQL that names the book's tables or views, and export it as CSV if asked to."""
+    """Answer SQL on the book's tables and views, and export it to a new CSV folder if asked."""
     _create_views({table.name: rows for table, rows in book.items()})
     publish_views(spark, book)
     answer = spark.sql(sql)

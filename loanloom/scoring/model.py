@@ -6,6 +6,7 @@ expression, so scoring needs neither feature vectors nor a shuffle, and also run
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from loanloom.scoring.features import (
     numeric_input,
 )
 from loanloom.scoring.sampling import SEED, TEST, TRAIN, stratified_split
+from loanloom.sources.batch_table import BatchTable
 from loanloom.sources.scratch import materialize
 
 PROBABILITY = "default_probability"
@@ -84,8 +86,8 @@ class DefaultModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DefaultModel:
-        """Read a model that ``save`` wrote."""
-        saved = spark.read.schema(SAVED_SCHEMA).parquet(path)
+        """Read the model that was last saved under ``path``."""
+        saved = BatchTable(spark, path, SAVED_SCHEMA).read()
         rows = collect_few(saved, 1 + len(NUMBERS) + MAX_LEVELS, "weights in the saved model")
         plain = {row.input: row.weight for row in rows if row.level is None}
         if set(plain) != {INTERCEPT, *NUMBERS}:
@@ -96,8 +98,11 @@ class DefaultModel:
         }
         return cls(plain.pop(INTERCEPT), plain, levels)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Overwrite ``path`` with the weights and levels, as a Parquet table."""
+    def save(self, spark: SparkSession, path: str, version: str | None = None) -> None:
+        """Store the weights and levels as a new version, unless that ``version`` exists.
+
+        A job that loads the model meanwhile gets the previous version, never a part of this one.
+        """
         plain = {INTERCEPT: self.intercept, **self.number_weights}
         rows = [{"input": name, "weight": weight} for name, weight in plain.items()]
         rows += [
@@ -105,7 +110,8 @@ class DefaultModel:
             for name, weights in self.level_weights.items()
             for level, weight in weights.items()
         ]
-        constant_rows(spark, rows, SAVED_SCHEMA).write.parquet(path, mode="overwrite")
+        versions = BatchTable(spark, path, SAVED_SCHEMA)
+        versions.replace(version or uuid.uuid4().hex, constant_rows(spark, rows, SAVED_SCHEMA))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The intercept and the weight of every encoded feature."""

@@ -71,10 +71,8 @@ def penalty_search(
     vectors = encoding.vectorize(loans)
 
     trials = list(product(grid, range(folds)))
-    fits = [
-        partial(DefaultModel.fit, vectors.where(fold != held_out), encoding, float(c), SEARCH_TOLERANCE)
-        for c, held_out in trials
-    ]
+    fit = partial(DefaultModel.fit, encoding=encoding, tolerance=SEARCH_TOLERANCE)
+    fits = [partial(fit, vectors.where(fold != held_out), c=float(c)) for c, held_out in trials]
     models = dict(zip(trials, run_together(features.sparkSession, fits)))
 
     def score_fold(held_out: int) -> DataFrame:

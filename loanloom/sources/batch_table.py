@@ -1,17 +1,18 @@
 """Parquet tables that change in named batches, each of which counts once or not at all.
 
 Plain Parquet folders cannot be updated in place, and overwriting one destroys it if the job
-stops. So every batch is written to a folder of its own, and a small marker file then makes it
-visible. A batch whose name already has a marker is skipped, which makes reruns and replayed
-micro-batches harmless. A table has one writer at a time and any number of readers.
+stops. So every batch is written to a new folder, and a small marker file then makes it visible.
+A batch whose name already has a marker is skipped, which makes reruns and replayed micro-batches
+harmless. Nothing is ever deleted. A table has one writer at a time and any number of readers.
 
-    table/batches/<name>/part-*.parquet
-    table/commits/<sequence>.<append|upsert|replace>.<name>
+    table/batches/<name>.<attempt>/part-*.parquet
+    table/commits/<sequence>.<append|upsert|replace>.<name>.<attempt>
 """
 
 import json
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 from itertools import takewhile
 from typing import Any, NamedTuple
 
@@ -30,8 +31,12 @@ COMPACT_AFTER_SHARE = 0.1
 
 
 class Commit(NamedTuple):
+    """The parts of a marker's file name."""
+
+    sequence: str
     mode: str
     name: str
+    attempt: str
 
 
 class BatchTable:
@@ -48,30 +53,31 @@ class BatchTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         key: str | None = None,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.key = key
         self.resolve = resolve
         self._markers = Location(spark, f"{path}/commits")
+        self._known = self._find_commits("[0-9]*")
 
     def append(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows whose keys are new."""
-        self._write(Commit(APPEND, name), rows, notes)
+        self._write(APPEND, name, rows, notes)
 
     def upsert(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows that compete with the stored rows of the same key."""
         if self.key is None or self.resolve is None:
             raise ValueError(f"The table {self.path} has no key to upsert on")
-        self._write(Commit(UPSERT, name), rows, notes)
+        self._write(UPSERT, name, rows, notes)
 
     def replace(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from its present content."""
-        self._write(Commit(REPLACE, name), rows, notes)
+        self._write(REPLACE, name, rows, notes)
 
     def has(self, name: str) -> bool:
         """Whether the batch of that name is part of the table."""
@@ -79,84 +85,89 @@ class BatchTable:
 
     def notes(self) -> dict[str, Any]:
         """The latest value of every note."""
-        return self._notes(self._marker_names())
+        commits = self._commits()
+        return json.loads(self._marker(commits[-1]).first_line()) if commits else {}
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` the named batch."""
-        settled, upserted = self._live_batches(before)
-        stored = self.read_batches(*settled)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        settled, upserted = self._live_commits()
+        stored = self._read(settled)
         if not upserted:
             return stored
         # While few keys have changed Spark broadcasts them, and the other rows are not shuffled.
-        changes = self.read_batches(*upserted)
+        changes = self._read(upserted)
         contested = stored.join(changes, self.key, "left_semi").unionByName(changes)
         untouched = stored.join(changes, self.key, "left_anti")
         return untouched.unionByName(self.resolve(contested)).select(*self.schema.names)
 
-    def read_keys(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """Like ``read``, for only the given unique ``keys``. No other row is merged."""
-        settled, upserted = self._live_batches(before)
-        versions = self.read_batches(*settled, *upserted).join(keys, self.key, "left_semi")
-        return self.resolve(versions) if upserted else versions
+    def read_versions(self, before: str | None = None) -> DataFrame:
+        """A plain scan of all rows that compete for their key, now or ``before`` a named batch."""
+        settled, upserted = self._live_commits(before)
+        return self._read(settled + upserted)
 
-    def read_batches(self, *names: str) -> DataFrame:
-        """The rows of the named batches, as they were written."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._batch_path, names))
+    def read_batch(self, name: str) -> DataFrame:
+        """The rows of one batch as they were written; none if there is no such batch."""
+        return self._read(commit for commit in self._commits() if commit.name == name)
 
     def compact(self) -> None:
-        """Fold all upserts into the table, so that reading it is a plain scan again."""
-        _, upserted = self._live_batches()
-        if upserted:
-            self.replace(f"{upserted[-1]}-compacted", self.read())
+        """Rewrite the table as one batch, so that reading it is a plain scan of few files."""
+        settled, upserted = self._live_commits()
+        if upserted or len(settled) > 1:
+            self.replace(f"compaction-{len(self._commits())}", self.read())
 
     def compact_if_due(self) -> None:
         """Compact once enough upserts have piled up to pay for it."""
-        settled, upserted = self._live_batches()
+        settled, upserted = self._live_commits()
         if len(upserted) >= COMPACT_AFTER_BATCHES:
-            pending = estimated_bytes(self.read_batches(*upserted))
-            if pending >= COMPACT_AFTER_SHARE * estimated_bytes(self.read_batches(*settled)):
+            pending = estimated_bytes(self._read(upserted))
+            if pending >= COMPACT_AFTER_SHARE * estimated_bytes(self._read(settled)):
                 self.compact()
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the current table no longer needs. A retention job may remove them."""
-        settled, upserted = self._live_batches()
+        """Folders that the current rows no longer need. They may be removed while no job runs."""
+        settled, upserted = self._live_commits()
         live = {*settled, *upserted}
-        return [self._batch_path(name) for _, name in self._commits() if name not in live]
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
 
-    def _write(self, commit: Commit, rows: DataFrame, notes: dict[str, Any]) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", commit.name, re.ASCII):
-            raise ValueError(f"A batch name takes letters, digits, '_' and '-': {commit.name!r}")
-        markers = self._marker_names()
-        if any(_parse_marker(marker).name == commit.name for marker in markers):
+    def _write(self, mode: str, name: str, rows: DataFrame, notes: dict[str, Any]) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name, re.ASCII):
+            raise ValueError(f"A batch name takes letters, digits, '_' and '-': {name!r}")
+        if self.has(name):
             return
-        # A stopped attempt may have left files here. No marker names them, so no reader saw them.
-        typed = rows.to(self.schema.toNullable())
-        typed.write.parquet(self._batch_path(commit.name), mode="overwrite")
-        pending = self._markers / f"_{commit.name}"
-        pending.write_line(json.dumps({**self._notes(markers), **notes}))
-        pending.rename(self._markers / f"{len(markers):010d}.{commit.mode}.{commit.name}")
-
-    def _live_batches(self, before: str | None = None) -> tuple[list[str], list[str]]:
+        commit = Commit(self._next_sequence(), mode, name, uuid.uuid4().hex)
+        rows.to(self.schema).write.parquet(self._folder(commit))
+        pending = self._markers / f"_{commit.attempt}"
+        pending.write_line(json.dumps({**self.notes(), **notes}))
+        if self._next_sequence() != commit.sequence:
+            raise RuntimeError(f"Another job has changed {self.path} while {name} was written")
+        pending.rename(self._marker(commit))
+
+    def _read(self, commits: Iterable[Commit]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
+
+    def _live_commits(self, before: str | None = None) -> tuple[list[Commit], list[Commit]]:
         """Since the last replacement: the batches with unique keys, and the upserts."""
         settled, upserted = [], []
-        for mode, name in takewhile(lambda commit: commit.name != before, self._commits()):
-            if mode == REPLACE:
+        for commit in takewhile(lambda commit: commit.name != before, self._commits()):
+            if commit.mode == REPLACE:
                 settled, upserted = [], []
-            (upserted if mode == UPSERT else settled).append(name)
+            (upserted if commit.mode == UPSERT else settled).append(commit)
         return settled, upserted
 
     def _commits(self) -> list[Commit]:
-        return [_parse_marker(marker) for marker in self._marker_names()]
-
-    def _marker_names(self) -> list[str]:
-        return [name for name in self._markers.names() if name[0].isdigit()]
+        # Markers never change, so only those after the known ones have to be looked for.
+        while newer := self._find_commits(f"{len(self._known):010d}.*"):
+            self._known = sorted({*self._known, *newer})
+        return self._known
 
-    def _notes(self, markers: list[str]) -> dict[str, Any]:
-        return json.loads((self._markers / markers[-1]).first_line()) if markers else {}
+    def _find_commits(self, pattern: str) -> list[Commit]:
+        return [Commit(*marker.split(".")) for marker in self._markers.names(pattern)]
 
-    def _batch_path(self, name: str) -> str:
-        return f"{self.path}/batches/{name}"
+    def _next_sequence(self) -> str:
+        return f"{len(self._commits()):010d}"
 
+    def _marker(self, commit: Commit) -> Location:
+        return self._markers / ".".join(commit)
 
-def _parse_marker(marker: str) -> Commit:
-    return Commit(*marker.split(".")[1:])
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/batches/{commit.name}.{commit.attempt}"

@@ -77,9 +77,13 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder with one CSV file per task, and return the rows as written."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
-    return read_typed_csv(rows.sparkSession, path, rows.schema)
+    """Write a new folder with one CSV file per task, and return the rows as written."""
+    return _write_csv(rows, path, "errorifexists")
+
+
+def export_csv(rows: DataFrame, output: str, table_name: str) -> DataFrame:
+    """Like ``write_csv``, but replace the export of that name. The rest of ``output`` stays."""
+    return _write_csv(rows, f"{output}/{table_name}", "overwrite")
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -94,6 +98,11 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
     return dict(layouts)
 
 
+def _write_csv(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    rows.write.options(**DIALECT).csv(path, mode=mode)
+    return read_typed_csv(rows.sparkSession, path, rows.schema)
+
+
 def _column_names(header: str) -> tuple[str, ...]:
     """Split a header line. Blank and repeated names are replaced by their position."""
     names = {}

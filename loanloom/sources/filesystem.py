@@ -7,6 +7,7 @@ import hashlib
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,7 @@ class Location:
         self.spark = spark
         self.path = path
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(self._conf)
 
     def __truediv__(self, name: str) -> "Location":
@@ -37,10 +38,9 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob; none if it does not exist."""
+        return sorted(match.getName() for match in (self / pattern)._matches())
 
     def first_line(self) -> str | None:
         """The first line that is not blank, after decompression; None if there is none."""
@@ -66,7 +66,7 @@ class Location:
     def fingerprint(self) -> str:
         """A digest of the name, size and age of every file here. It changes when one does."""
         files = []
-        folders = [match.getPath() for match in self._fs.globStatus(self._path) or ()]
+        folders = self._matches()
         while folders:
             for entry in self._fs.listStatus(folders.pop()):
                 path = entry.getPath()
@@ -76,6 +76,9 @@ class Location:
                     files.append((str(path), entry.getLen(), entry.getModificationTime()))
         return digest(sorted(files))
 
+    def _matches(self) -> list[JavaObject]:
+        return [match.getPath() for match in self._fs.globStatus(self._path) or ()]
+
 
 def digest(*values: object) -> str:
     """A short, stable name for the given plain values that is safe to use in a path."""

@@ -13,14 +13,16 @@ SCORE_SCHEMA = (
 
 
 class ApplicantScores(StreamJob):
-    """Stores one score per application, from the model that was saved when the job was set up.
+    """Stores one score per application, from the model that was saved when the job first ran.
 
     The state holds the id of every application seen, and Spark's file sink stores each batch once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
-        self.model = DefaultModel.load(spark, model_path)
+        # The job keeps its own copy, so retraining between two of its runs changes no score.
+        DefaultModel.load(spark, model_path).save(spark, f"{folder}/pinned_model", version="first")
+        self.model = DefaultModel.load(spark, f"{folder}/pinned_model")
         self.path = f"{folder}/applicant_scores"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

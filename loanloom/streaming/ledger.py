@@ -32,7 +32,8 @@ class DelinquencyBuckets(LedgerUpsert):
     """Keeps the ledger, and the days-past-due report on it, current.
 
     The ledger is totalled once. After that, each batch takes the old state of its installments
-    out of the totals and puts the new state in.
+    out of the totals and puts the new state in. Finding the old state scans a few ledger columns,
+    but shuffles only the rows that the batch is about.
     """
 
     def __init__(self, spark: SparkSession, folder: str, book: Book):
@@ -43,7 +44,7 @@ class DelinquencyBuckets(LedgerUpsert):
 
     def apply_batch(self, name: str, rows: DataFrame) -> None:
         super().apply_batch(name, rows)
-        shifts = delinquency.bucket_shifts(self.ledger.changes(name))
+        shifts = delinquency.bucket_shifts(self.ledger.changes(name, ["days_late", "amount_due"]))
         self.totals.replace(name, add_up([self.totals.read(), shifts], by=["dpd_bucket"]))
 
     def read(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Sliced windows and salted lookups give the plain results, without overloading any task."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -89,3 +91,12 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed, dimension, as_if
 
 def test_lookup_broadcasts_a_dimension_that_fits(skewed, dimension):
     assert "Exchange hashpartitioning" not in physical_plan(lookup(skewed, dimension, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_rows_narrow_a_large_dimension_before_it_is_shuffled(spark, skewed, how):
+    large = spark.range(20, 50_000).selectExpr("id AS key", "id * 10 AS detail")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = lookup(skewed, large, "key", how)
+        assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(joined))
+        assert rows(joined) == rows(skewed.join(large, "key", how))

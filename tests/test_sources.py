@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loanloom.operators.frames import collect_few, last_per_key
@@ -18,10 +18,10 @@ from loanloom.session import settings
 from loanloom.sources import batch_table, scratch
 from loanloom.sources.batch_table import BatchTable
 from loanloom.sources.book import read_csv_book
-from loanloom.sources.csv_files import MissingColumnsError, read_text_csv, write_csv
+from loanloom.sources.csv_files import MissingColumnsError, export_csv, read_text_csv, write_csv
 from loanloom.sources.tape_files import read_tape
 from tests.small_book import TAPE_HEADER, TAPE_RECORDS, small_book, write_lines
-from tests.support import frame, lines, physical_plan, rows
+from tests.support import Stopped, crash_on_commit, frame, lines, physical_plan, rows
 
 TRICKY_TEXT = st.text(' ,"\\\r\n\t\x00#aé😀\N{ZERO WIDTH NO-BREAK SPACE}', min_size=1, max_size=6)
 
@@ -35,6 +35,15 @@ def test_any_text_survives_a_trip_through_csv(spark, values):
     assert rows(read_text_csv(spark, path, ["a", "b"])) == rows(written)
 
 
+def test_a_folder_that_the_caller_names_is_never_cleared(tmp_path):
+    kept = write_lines(tmp_path / "notes.txt", "keep me")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_csv(frame("a int", "1"), str(tmp_path))
+    for value in ("1", "2"):
+        assert lines(export_csv(frame("a int", value), str(tmp_path), "table")) == [value]
+    assert Path(kept).exists()
+
+
 def test_an_exported_book_reads_back_unchanged(spark, tmp_path):
     book = small_book()
     export_book(spark, book, str(tmp_path))
@@ -98,7 +107,7 @@ def test_a_batch_counts_once(table):
     table.append("a", frame(VERSIONS, "9,9"), last_id=9)
     table.append("b", frame(VERSIONS, "2,1"), last_id=2)
     assert lines(table.read()) == ["1,1", "2,1"]
-    assert lines(table.read(before="b")) == ["1,1"]
+    assert lines(table.read_versions(before="b")) == ["1,1"]
     assert table.notes() == {"last_id": 2, "owner": "x"}
 
 
@@ -107,7 +116,8 @@ def test_a_failed_or_uncommitted_write_is_never_seen(table):
     failing = table.read().withColumn("version", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
         table.replace("b", failing)
-    frame(VERSIONS, "8,8").write.parquet(f"{table.path}/batches/b", mode="append")
+    with crash_on_commit(Path(table.path).name), pytest.raises(Stopped):
+        table.replace("b", frame(VERSIONS, "8,8"))
     assert lines(table.read()) == ["1,1"]
     table.replace("b", frame(VERSIONS, "2,2"))
     assert lines(table.read()) == ["2,2"]
@@ -121,13 +131,28 @@ def test_upserts_resolve_the_same_before_and_after_compaction(table, monkeypatch
     table.upsert("stale", frame(VERSIONS, "1,6\n2,4"))
     expected = ["1,7", "2,5", "3,5", "4,1"]
     assert lines(table.read()) == expected
-    assert lines(table.read_keys(frame("key int", "1\n9"))) == ["1,7"]
+    assert lines(table.read_versions().where("key = 1")) == ["1,5", "1,6", "1,7"]
     assert table.superseded_paths() == []
 
     table.compact_if_due()
     assert lines(table.read()) == expected
     assert "Join" not in physical_plan(table.read())
-    assert [Path(path).name for path in table.superseded_paths()] == ["base", "newer", "stale"]
+    assert [Path(path).stem for path in table.superseded_paths()] == ["base", "newer", "stale"]
+
+
+def test_a_reader_sees_later_commits_and_a_second_writer_is_noticed(spark, table, monkeypatch):
+    other = BatchTable(spark, table.path, VERSIONS)
+    table.append("a", frame(VERSIONS, "1,1"))
+    assert lines(other.read()) == ["1,1"]
+
+    def commit_in_between() -> dict:
+        other.append("b", frame(VERSIONS, "2,1"))
+        return {}
+
+    monkeypatch.setattr(table, "notes", commit_in_between)
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.append("c", frame(VERSIONS, "3,1"))
+    assert lines(table.read()) == ["1,1", "2,1"]
 
 
 def test_a_batch_name_cannot_leave_the_table(table):

@@ -1,5 +1,6 @@
 """Each stream ends at the batch result, although it gets rows out of order and crashes midway."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -122,3 +123,7 @@ def test_applicant_scores(spark, inputs, feed_through, tmp_path):
     )
     assert job.read().count() == 120
     assert rows(job.read()) == rows(score_applications(inputs.applications, model))
+
+    replace(model, intercept=0.0).save(spark, f"{tmp_path}/model")
+    assert DefaultModel.load(spark, f"{tmp_path}/model") != model
+    assert ApplicantScores(spark, job.folder, f"{tmp_path}/model").model == model
