@@ -1,6 +1,7 @@
 """Small conveniences for building expressions."""
 
 import json
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+ENTRIES_PER_MAP = 16
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -24,6 +27,19 @@ def constant(value: Mapping | Sequence, spark_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
+def translate(text: ColumnOrName, values: Mapping[str, object], value_type: str) -> Column:
+    """The value listed for a text, or null.
+
+    Spark searches a map entry by entry, so a long list is hashed into many short maps.
+    """
+    maps = [{} for _ in range(1 + len(values) // ENTRIES_PER_MAP)]
+    for key, value in values.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    position = F.crc32(as_column(text).cast("binary")) % len(maps)
+    candidates = constant(maps, f"array<map<string,{value_type}>>")[position.cast("int")]
+    return F.try_element_at(candidates, text)
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few fixed rows as a DataFrame that needs no Python process on the executors."""
     return spark.range(1, numPartitions=1).select(

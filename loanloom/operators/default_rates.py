@@ -1,4 +1,7 @@
-"""Default rates by count of loans. All inputs are staged tables."""
+"""Default rates by count of loans. All inputs are staged tables.
+
+The windows here run over one row per calendar month, so they need no partitioning.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Late payments: buckets, moves between buckets, spells and arrears over time.
+"""Late payments: buckets, spells and arrears over time.
 
 All inputs are staged payments.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.arithmetic import money_total, share
 from loanloom.functions.columns import or_zero
 from loanloom.functions.dates import inclusive_range, months_apart
-from loanloom.functions.labels import DPD_BUCKETS, dpd_bucket
+from loanloom.functions.labels import dpd_bucket
 from loanloom.operators.staging import installment_delinquent, unpaid_amount
 from loanloom.operators.windows import SlicedWindow
 
@@ -48,64 +48,9 @@ def delinquency_buckets(payments: DataFrame) -> DataFrame:
     return with_bucket_share(bucket_totals(payments))
 
 
-def roll_rates(payments: DataFrame) -> DataFrame:
-    """How often a loan moves from each bucket to each other with its next installment."""
-    moves_out = F.sum("moves").over(Window.partitionBy("from_bucket"))
-    return (
-        _bucket_moves(payments)
-        .where(F.isnotnull("from_bucket"))
-        .withColumn("roll_rate", share("moves", moves_out))
-    )
-
-
-def roll_rate_projection(payments: DataFrame, steps: int = 12) -> DataFrame:
-    """Project the mix of buckets ``steps`` installments ahead, as a Markov chain of roll rates.
-
-    Step 0 counts loans by the bucket of their last installment. A bucket that no loan was ever
-    seen to leave keeps its loans. The ledger is first reduced to its 30 kinds of move, which
-    are few enough to be handled as arrays in one row.
-    """
-    buckets = F.lit(list(DPD_BUCKETS))
-
-    def moves_where(**ends: Column) -> Column:
-        def counted(move: Column) -> Column:
-            matches = F.array(*[move[end] for end in ends]) == F.array(*ends.values())
-            return F.when(matches, move["moves"]).otherwise(0)
-
-        return _array_sum(F.transform("observed", counted))
-
-    def roll_rate(source: Column, target: Column) -> Column:
-        observed = F.try_divide(
-            moves_where(from_bucket=source, to_bucket=target), moves_where(from_bucket=source)
-        )
-        return F.coalesce(observed, (source == target).cast("double"))
-
-    def with_next_step(mixes: Column, _: Column) -> Column:
-        def arrivals(rates: Column) -> Column:
-            return _array_sum(F.zip_with(F.element_at(mixes, -1), rates, lambda n, rate: n * rate))
-
-        return F.array_append(mixes, F.transform("rates_into", arrivals))
-
-    # A loan ends in a bucket when it enters it once more often than it leaves it.
-    ending_in = F.transform(
-        buckets, lambda bucket: moves_where(to_bucket=bucket) - moves_where(from_bucket=bucket)
-    )
-    rates_into = F.transform(buckets, lambda to: F.transform(buckets, lambda b: roll_rate(b, to)))
-    first_mix = F.array("ending_in").cast("array<array<double>>")
-    mixes = F.aggregate(F.array_repeat(F.lit(0), steps), first_mix, with_next_step)
-    return (
-        _bucket_moves(payments)
-        .agg(F.collect_list(F.struct("from_bucket", "to_bucket", "moves")).alias("observed"))
-        .select(ending_in.alias("ending_in"), rates_into.alias("rates_into"))
-        .select(F.posexplode(mixes).alias("step", "mix"))
-        .select(
-            "step",
-            F.explode(F.map_from_arrays(buckets, "mix")).alias("dpd_bucket", "expected_loans"),
-            _array_sum(F.col("mix")).alias("loans"),
-        )
-        .withColumn("share", F.try_divide("expected_loans", "loans"))
-        .drop("loans")
-    )
+def in_due_order(payments: DataFrame) -> SlicedWindow:
+    """Each loan's installments by due date and then id. Rows without loan or date are left out."""
+    return SlicedWindow.over(_dated(payments), ["due_date", "payment_id"], group_by=["loan_id"])
 
 
 def delinquency_spells(payments: DataFrame) -> DataFrame:
@@ -113,7 +58,7 @@ def delinquency_spells(payments: DataFrame) -> DataFrame:
     late = installment_delinquent()
     follows_late = or_zero("previous_days_late") != 0
     numbered = (
-        _in_due_order(payments)
+        in_due_order(payments)
         .with_previous("previous_days_late", "days_late")
         .with_running_total("spell_no", (late & ~follows_late).cast("int"))
         .result()
@@ -186,22 +131,5 @@ def _open_periods(payments: DataFrame, first_month: date, last_month: date) -> D
     )
 
 
-def _bucket_moves(payments: DataFrame) -> DataFrame:
-    """Count installments by their bucket and the one before, which is null for a loan's first."""
-    rows = _in_due_order(payments).with_previous("previous_days_late", "days_late").result()
-    from_bucket = F.when(F.isnotnull("previous_days_late"), dpd_bucket("previous_days_late"))
-    return rows.groupBy(
-        from_bucket.alias("from_bucket"), dpd_bucket("days_late").alias("to_bucket")
-    ).agg(F.count("*").alias("moves"))
-
-
 def _dated(payments: DataFrame) -> DataFrame:
     return payments.where(F.isnotnull("loan_id") & F.isnotnull("due_date"))
-
-
-def _in_due_order(payments: DataFrame) -> SlicedWindow:
-    return SlicedWindow.over(_dated(payments), ["due_date", "payment_id"], group_by=["loan_id"])
-
-
-def _array_sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

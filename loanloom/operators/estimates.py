@@ -44,6 +44,7 @@ def late_borrowers(loans: DataFrame, payments: DataFrame) -> DataFrame:
             _sketch(F.when(F.col("days_late") > 0, F.col("customer_id"))).alias("late"),
         )
     )
+    # The window merges one fixed-size sketch per calendar month.
     late_to_date = F.hll_union_agg("late").over(Window.orderBy("due_month"))
     return months.select(
         "due_month",

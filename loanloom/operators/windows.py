@@ -132,7 +132,7 @@ class SlicedWindow:
         if self.is_split is None:
             return replace(self, rows=rows)
 
-        # A cut divides at most one group, so there are no more carries than cuts.
+        # Only a group that continues from an earlier slice has a carry, so few are broadcast.
         part = [_SLICE, *self.group_by]
         summaries = self.rows.where(self.is_split).groupBy(*part).agg(slice_summary.alias(_CARRY))
         carries = summaries.select(

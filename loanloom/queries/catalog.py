@@ -9,6 +9,7 @@ from textwrap import indent
 
 from pyspark.sql import DataFrame
 
+from loanloom import plans, streaming
 from loanloom.queries import jobs, kpis, ledger, quality, reports, risk, tape
 
 AREAS = (tape, quality, ledger, kpis, reports, risk, jobs)
@@ -30,11 +31,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 @cache
 def sql_statements() -> dict[str, str]:
-    """The text of every ``.sql`` file, by the name of what it computes."""
+    """The text of every ``.sql`` file of a query or job, by the name of what it computes."""
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for area in AREAS
-        for file in files(area).iterdir()
+        for package in (*AREAS, plans, streaming)
+        for file in files(package).iterdir()
         if file.name.endswith(".sql")
     }
 

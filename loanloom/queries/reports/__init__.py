@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import delinquency, estimates, exposure, portfolio, vintage
+from loanloom.operators.roll_rates import observed_rates, projected_mix
 from loanloom.queries.inputs import BOOK_AS_OF, Inputs
 
 HISTORY_START = date(2021, 1, 1)
@@ -55,12 +56,12 @@ def vintage_cumulative_defaults(
 
 def roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How loans move between days-past-due buckets from one installment to the next."""
-    return delinquency.roll_rates(Inputs(spark, folder).staged_payments)
+    return observed_rates(Inputs(spark, folder).staged_payments)
 
 
 def roll_rate_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of days-past-due buckets, projected twelve installments ahead."""
-    return delinquency.roll_rate_projection(Inputs(spark, folder).staged_payments)
+    return projected_mix(Inputs(spark, folder).staged_payments)
 
 
 def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import constant, constant_rows, or_zero
+from loanloom.functions.columns import constant_rows, or_zero, translate
 from loanloom.operators.frames import collect_few
 from loanloom.scoring.features import (
     CATEGORIES,
@@ -141,7 +141,7 @@ class DefaultModel:
         return F.greatest(*unseen)
 
     def _level_weight(self, name: str) -> Column:
-        return F.try_element_at(constant(self.level_weights[name], "map<string,double>"), name)
+        return translate(name, self.level_weights[name], "double")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import labels, parsing
 from loanloom.functions.arithmetic import level_installment, ratio
+from loanloom.functions.columns import translate
 from loanloom.functions.dates import months_apart
 from tests.support import frame
 
@@ -113,3 +114,9 @@ def test_census_regions_cover_the_fifty_states_and_dc_exactly():
     expected = {"VT": "Northeast", "OH": "Midwest", "DC": "South", "HI": "West"}
     unknown = dict.fromkeys(["ca", "NY ", "PR", None], "Unknown")
     assert_maps(labels.census_region, "string", expected | unknown)
+
+
+def test_a_long_list_of_texts_is_translated_exactly():
+    listed = {f"é😀{number}": number for number in range(500)} | {"": -1}
+    unlisted = dict.fromkeys(["é😀500", "É😀1", " ", None])
+    assert_maps(partial(translate, values=listed, value_type="int"), "string", listed | unlisted)
