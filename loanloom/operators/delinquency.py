@@ -123,8 +123,11 @@ def _open_periods(payments: DataFrame, first_month: date, last_month: date) -> D
         "overdue_from": F.greatest(months_apart(start, F.date_add("due_date", 1)), F.lit(0)),
         "paid_from": F.least(months_apart(start, "paid_date"), last + 1),
     }
+    # Most installments are paid in full and on time. They can skip all of the date arithmetic.
+    settled = (F.col("paid_date") <= F.col("due_date")) & (unpaid_amount() <= 0)
     return (
         _dated(payments)
+        .where(~settled.eqNullSafe(True))
         .withColumns(months)
         .select("loan_id", "due_date", F.inline(periods))
         .where((F.col("opens") <= F.col("closes")) & (F.col("unpaid") > 0))

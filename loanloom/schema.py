@@ -150,3 +150,6 @@ TAPE_COLUMNS = (
     "addr_state",
     "last_pymnt_d",
 )
+
+# A tape that is taken in over several runs must also say where each record stands in its history.
+NUMBERED_TAPE_COLUMNS = ("record_no", "source_file", *TAPE_COLUMNS)

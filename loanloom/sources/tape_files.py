@@ -1,10 +1,12 @@
 """Reading a loan tape: the wide, one-record-per-loan file in which lenders hand over a book."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import constant_rows
-from loanloom.schema import TAPE_COLUMNS
+from loanloom.schema import NUMBERED_TAPE_COLUMNS, TAPE_COLUMNS
 from loanloom.sources.csv_files import read_text_csv, require_columns
 
 # Record numbers of successive files lie this far apart, which leaves room for files of 1 TiB.
@@ -13,19 +15,21 @@ FILE_STRIDE = 2**40
 TASK_ROW_MASK = 2**33 - 1
 
 
-def read_tape(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_tape(
+    spark: SparkSession, path: str, multiline: bool = True, required: Sequence[str] = TAPE_COLUMNS
+) -> DataFrame:
     """Read a raw tape from CSV files, or from a Parquet copy if ``path`` ends in ``.parquet``.
 
     Fails, naming every absent required column, before any record is read. All columns are kept
     as text. Records are identified by ``record_no`` and ``source_file``; CSV files without those
-    are numbered in order of file name and position, with gaps.
+    are numbered in order of file name and position, with gaps. Such numbers hold for one read only.
     """
     if path.rstrip("/").endswith(".parquet"):
         tape = spark.read.parquet(path)
-        require_columns(tape.columns, ["record_no", "source_file", *TAPE_COLUMNS], path)
+        require_columns(tape.columns, NUMBERED_TAPE_COLUMNS, path)
         return tape
 
-    tape = read_text_csv(spark, path, TAPE_COLUMNS, multiline, origin_column="_origin")
+    tape = read_text_csv(spark, path, required, multiline, origin_column="_origin")
     if "source_file" not in tape.columns:
         encoded_name = F.replace("_origin.file_name", F.lit("+"), F.lit("%2B"))
         tape = tape.withColumn("source_file", F.url_decode(encoded_name))

@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from loanloom.schema import TAPE_COLUMNS
+from loanloom.schema import NUMBERED_TAPE_COLUMNS
 from loanloom.sources.csv_files import DIALECT, files_by_header, require_columns, text_schema
 from loanloom.sources.tape_files import with_typed_record_no
 
-NUMBERED_TAPE_COLUMNS = ("record_no", "source_file", *TAPE_COLUMNS)
-
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
