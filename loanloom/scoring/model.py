@@ -34,8 +34,9 @@ PROBABILITY = "default_probability"
 INTERCEPT = "(intercept)"
 
 MAX_ITERATIONS = 1000
-# A few extreme inputs make the solver crawl for a while. A looser tolerance would stop it there.
-TOLERANCE = 1e-12
+# A few extreme inputs make the solver crawl for a while, and a looser tolerance would stop it
+# there. A much tighter one spends passes on rounding noise.
+TOLERANCE = 1e-10
 
 SAVED_SCHEMA = "input string, level string, weight double"
 
