@@ -45,10 +45,10 @@ def primary_key_report(delivery: Delivery) -> DataFrame:
 def foreign_key_report(delivery: Delivery) -> DataFrame:
     """Each key that rows point to although no row of the parent file has it."""
     return union_all(
-        _key_counts(text, table, link.column)
-        .join(_key_counts(delivery[link.parent], link.parent, link.parent.key), "key", "left_anti")
-        .where(F.isnotnull("key"))
-        .select(F.lit(link.name).alias("relation"), _key_text(), "n")
+        _without_parent(
+            _key_counts(text, table, link.column),
+            _key_counts(delivery[link.parent], link.parent, link.parent.key),
+        ).select(F.lit(link.name).alias("relation"), _key_text(), "n")
         for table, text in delivery.items()
         for link in table.foreign_keys
     )
@@ -65,8 +65,8 @@ def key_violations(book: Book) -> DataFrame:
         keys = counts(table, table.key)
         faulty_keys[f"{table.name}_key"] = keys.where((F.col("count") > 1) | F.isnull("key"))
         for link in table.foreign_keys:
-            used = counts(table, link.column).where(F.isnotnull("key"))
-            faulty_keys[link.name] = used.join(counts(link.parent, link.parent.key), "key", "anti")
+            parents = counts(link.parent, link.parent.key)
+            faulty_keys[link.name] = _without_parent(counts(table, link.column), parents)
     return union_all(
         keys.agg(F.lit(rule).alias("rule_name"), or_zero(F.sum("count")).alias("n"))
         for rule, keys in faulty_keys.items()
@@ -139,5 +139,15 @@ def _key_counts(text: DataFrame, table: Table, column: str) -> DataFrame:
     return text.groupBy(_typed(table, column).alias("key")).agg(F.count("*").alias("n"))
 
 
+def _without_parent(used: DataFrame, parents: DataFrame) -> DataFrame:
+    """The counted, non-null keys that ``parents`` lacks.
+
+    Spark would move an anti join ahead of the counting, and so send a hot key's rows to one task.
+    """
+    known = parents.select(F.col("key").alias("parent"))
+    matched = used.where(F.isnotnull("key")).join(known, F.col("key") == F.col("parent"), "left")
+    return matched.where(F.isnull("parent")).drop("parent")
+
+
 def _key_text() -> Column:
     return F.col("key").cast("string").alias("key_value")

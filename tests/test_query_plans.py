@@ -57,3 +57,9 @@ def test_tape_parsing_stays_small_enough_for_the_jvm_to_compile(spark, sample_fo
     result.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("name", ["check_foreign_keys", "check_stored_keys"])
+def test_foreign_keys_are_counted_before_they_are_joined(plan_of, name):
+    joined_inputs = re.findall(r"SortMergeJoin .*\n.* Sort .*\n\W*(\w+)", plan_of(name))
+    assert joined_inputs == ["HashAggregate"] * 3
