@@ -54,9 +54,13 @@ class Location:
             return next((line for line in iter(text.readLine, None) if line.strip()), None)
 
     def write_line(self, line: str) -> None:
+        """Create or overwrite this file with a line of text."""
+        self.write_bytes(line.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or overwrite this file."""
         with closing(self._fs.create(self._path, True)) as stream:
-            stream.write(line.encode())
+            stream.write(content)
 
     def rename(self, target: "Location") -> None:
         """Move to ``target``, which must not exist yet."""
