@@ -32,7 +32,7 @@ class ContaminationRule:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """Compare documents with benchmark items (``item_id``, ``text``), ignoring case and punctuation.
+    """Compare documents with items (``item_id``, ``text``), ignoring case and punctuation.
 
     Gives each row's ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a window),
     ``item_ids`` (of those windows, sorted as text), ``near_item_ids`` (items with only proximity
