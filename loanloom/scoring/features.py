@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import or_zero
+from loanloom.functions.columns import or_zero, translate
 from loanloom.functions.labels import DEFAULTED
 from loanloom.operators.frames import collect_few
 from loanloom.operators.joins import lookup
@@ -22,9 +20,8 @@ CATEGORIES = ("income_band", "employment_type")
 NUMBERS = tuple(name for name in INPUTS if name not in CATEGORIES)
 LABEL = "defaulted"
 
-# A model holds one weight per level and travels with every task. A category with more levels than
-# this is free text, and fitting stops with an error instead of ignoring some of them.
-MAX_LEVELS = 100_000
+# The default for ``max_levels``. Categories with more levels than this are probably free text.
+MAX_LEVELS = 2000
 
 
 def model_features(loans: DataFrame, customers: DataFrame, *extra: Column) -> DataFrame:
@@ -79,10 +76,14 @@ class Encoding:
     levels: Mapping[str, list[str]]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> Encoding:
-        """Find the levels that occur in ``features``."""
+    def fit(cls, features: DataFrame, max_levels: int = MAX_LEVELS) -> Encoding:
+        """Find the levels that occur in ``features``.
+
+        A fit holds a number for every two levels, so more than ``max_levels`` are an error. No
+        level is ever left out.
+        """
         seen = features.unpivot([], CATEGORIES, "category", "level").dropna().distinct()
-        rows = collect_few(seen, MAX_LEVELS, "income bands and employment types")
+        rows = collect_few(seen, max_levels, "income bands and employment types (max_levels)")
         return cls(
             {name: sorted(row.level for row in rows if row.category == name) for name in CATEGORIES}
         )
@@ -93,24 +94,19 @@ class Encoding:
         indicators = [(name, level) for name in CATEGORIES for level in self.levels[name][1:]]
         return [(name, None) for name in NUMBERS] + indicators
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse ``features`` vector that MLlib trains on. No job runs."""
-        stages, inputs = [], list(NUMBERS)
-        for name in CATEGORIES:
-            if listed := [feature_name(name, level) for level in self.levels[name][1:]]:
-                # Whatever is not listed gets the last index, which the encoder drops.
-                stages += [
-                    StringIndexerModel.from_labels(listed, name, f"{name}_index", "keep"),
-                    OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_indicators"),
-                ]
-                inputs.append(f"{name}_indicators")
-        stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        prepared = rows.withColumns(
-            {name: numeric_input(name) for name in NUMBERS}
-            | {name: _indicator_name(name) for name in CATEGORIES}
-        )
-        others = [name for name in rows.columns if name not in INPUTS]
-        return Pipeline(stages=stages).fit(prepared).transform(prepared).select(*others, "features")
+    def positions(self) -> list[Column]:
+        """The numbers as they are, and each category as the place of its indicator in ``terms``.
+
+        Places count from 1. A level without an indicator gets the place after the last.
+        """
+        places = {name: {} for name in INPUTS}
+        for place, (name, level) in enumerate(self.terms, 1):
+            places[name][level] = place
+        nowhere = F.lit(1 + len(self.terms))
+        return [numeric_input(name).alias(name) for name in NUMBERS] + [
+            F.coalesce(translate(name, places[name], "int"), nowhere).alias(name)
+            for name in CATEGORIES
+        ]
 
 
 def feature_name(category: str, level: str) -> str:

@@ -1,31 +1,29 @@
 """The logistic regression for default.
 
-MLlib fits it. The result is kept as a small table of weights and applied as a plain SQL
-expression, so scoring needs neither feature vectors nor a shuffle, and also runs on streams.
+It is kept as a small table of weights and applied as a plain SQL expression, so
+scoring needs neither feature vectors nor a shuffle, and also runs on streams.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import constant_rows, or_zero, translate
-from loanloom.operators.frames import collect_few
 from loanloom.scoring.features import (
     CATEGORIES,
     INPUTS,
-    LABEL,
     MAX_LEVELS,
     NUMBERS,
     Encoding,
     feature_name,
     numeric_input,
 )
+from loanloom.scoring.newton import Trial, minimise
 from loanloom.scoring.sampling import SEED, TEST, TRAIN, stratified_split
 from loanloom.sources.batch_table import BatchTable
 from loanloom.sources.scratch import materialize
@@ -33,11 +31,6 @@ from loanloom.sources.scratch import materialize
 PROBABILITY = "default_probability"
 INTERCEPT = "(intercept)"
 
-MAX_ITERATIONS = 1000
-# A few extreme inputs make the solver crawl for a while, and a looser tolerance would stop it
-# there. A much tighter one spends passes on rounding noise.
-TOLERANCE = 1e-10
-
 SAVED_SCHEMA = "input string, level string, weight double"
 
 
@@ -53,31 +46,11 @@ class DefaultModel:
     level_weights: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(
-        cls, vectors: DataFrame, encoding: Encoding, c: float = 1.0, tolerance: float = TOLERANCE
-    ) -> DefaultModel:
-        """Minimise the summed log loss plus the squared weights over ``2 * c``.
-
-        ``vectors`` are labelled rows from ``encoding.vectorize``. The intercept is not penalised.
-        """
-        loans, defaults = vectors.agg(F.count(LABEL), or_zero(F.sum(LABEL))).first()
-        if defaults in (0, loans):
-            raise ValueError(
-                "Training needs both defaulted and other loans, "
-                f"but {defaults} of the {loans} training loans have defaulted"
-            )
-        # MLlib averages the loss where this objective sums it, so the penalty is averaged too.
-        fitted = LogisticRegression(
-            labelCol=LABEL,
-            family="binomial",
-            regParam=1 / (c * loans),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=tolerance,
-        ).fit(vectors)
-        weights = dict(zip(encoding.terms, fitted.coefficients.toArray().tolist(), strict=True))
+    def from_weights(cls, encoding: Encoding, intercept: float, *values: float) -> DefaultModel:
+        """The model with one weight for each of ``encoding.terms``."""
+        weights = dict(zip(encoding.terms, values, strict=True))
         return cls(
-            fitted.intercept,
+            intercept,
             {name: weights[name, None] for name in NUMBERS},
             {
                 name: {level: weights.get((name, level), 0.0) for level in levels}
@@ -88,8 +61,7 @@ class DefaultModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DefaultModel:
         """Read the model that was last saved under ``path``."""
-        saved = BatchTable(spark, path, SAVED_SCHEMA).read()
-        rows = collect_few(saved, 1 + len(NUMBERS) + MAX_LEVELS, "weights in the saved model")
+        rows = BatchTable(spark, path, SAVED_SCHEMA).read().collect()
         plain = {row.input: row.weight for row in rows if row.level is None}
         if set(plain) != {INTERCEPT, *NUMBERS}:
             raise ValueError(f"{path} does not hold a default model")
@@ -99,7 +71,9 @@ class DefaultModel:
         }
         return cls(plain.pop(INTERCEPT), plain, levels)
 
-    def save(self, spark: SparkSession, path: str, version: str | None = None) -> None:
+    def save(
+        self, spark: SparkSession, path: str, version: str | None = None, **notes: object
+    ) -> None:
         """Store the weights and levels as a new version, unless that ``version`` exists.
 
         A job that loads the model meanwhile gets the previous version, never a part of this one.
@@ -112,7 +86,8 @@ class DefaultModel:
             for level, weight in weights.items()
         ]
         versions = BatchTable(spark, path, SAVED_SCHEMA)
-        versions.replace(version or uuid.uuid4().hex, constant_rows(spark, rows, SAVED_SCHEMA))
+        saved = constant_rows(spark, rows, SAVED_SCHEMA)
+        versions.replace(version or uuid.uuid4().hex, saved, **notes)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The intercept and the weight of every encoded feature."""
@@ -158,15 +133,23 @@ class Training:
         return self.scored.where(F.col("split") == TEST)
 
 
-def train(features: DataFrame, c: float = 1.0, seed: int = SEED) -> Training:
+def fit_models(loans: DataFrame, encoding: Encoding, trials: Sequence[Trial]) -> list[DefaultModel]:
+    """Fit one model for each trial, all in the same passes. The intercept is not penalised."""
+    fitted = minimise(loans, encoding, trials)
+    return [DefaultModel.from_weights(encoding, *weights.tolist()) for weights in fitted]
+
+
+def train(
+    features: DataFrame, c: float = 1.0, seed: int = SEED, max_levels: int = MAX_LEVELS
+) -> Training:
     """Hold out a stratified quarter of ``model_features``, fit on the rest and score all of them.
 
     Levels are taken from all loans, so one that only occurs outside the training rows is known
-    and has the weight 0.
+    and has the weight 0. More than ``max_levels`` of them are an error.
     """
     loans = materialize(stratified_split(features, seed=seed), "training")
-    encoding = Encoding.fit(loans)
-    model = DefaultModel.fit(encoding.vectorize(loans.where(F.col("split") == TRAIN)), encoding, c)
+    encoding = Encoding.fit(loans, max_levels)
+    [model] = fit_models(loans, encoding, [Trial(F.col("split") == TRAIN, c)])
     return Training(model, model.score(loans))
 
 

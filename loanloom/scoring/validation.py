@@ -1,46 +1,45 @@
 """Testing the default model out of sample: through time, and across penalty strengths.
 
-The loans are encoded once. The fits are independent and run side by side, and all test loans are
-then scored and ranked in a single pass.
+All models are fitted in the same passes over the loans, and all test loans are then scored and
+ranked in a single one.
 """
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.frames import collect_few, union_all
-from loanloom.scoring.features import LABEL, Encoding, labelled, model_features
+from loanloom.scoring.features import LABEL, MAX_LEVELS, Encoding, labelled, model_features
 from loanloom.scoring.metrics import loan_count, ranked_scores, roc_auc
-from loanloom.scoring.model import PROBABILITY, DefaultModel, probability
+from loanloom.scoring.model import PROBABILITY, fit_models, probability
+from loanloom.scoring.newton import Trial
 from loanloom.scoring.sampling import SEED, stratified_folds
-from loanloom.session import run_together
 from loanloom.sources.scratch import materialize
 
 # Candidates for c, the inverse strength of the penalty.
 PENALTY_GRID = tuple(map(Decimal, ("0.001", "0.01", "0.1", "1", "10")))
 FOLDS = 4
-# The models of a search are only compared, never used, so their fits may stop sooner.
-SEARCH_TOLERANCE = 1e-7
 MAX_YEARS = 10_000
 
 
-def backtest_by_year(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fit on all earlier origination years and test on the next, for each year that allows it."""
+def backtest_by_year(
+    loans: DataFrame, customers: DataFrame, max_levels: int = MAX_LEVELS, max_years: int = MAX_YEARS
+) -> DataFrame:
+    """Fit on all earlier origination years and test on the next, for each year that allows it.
+
+    Each year costs a model, so more than ``max_years`` are an error, as are too many levels.
+    """
     year = F.col("test_year")
     features = materialize(
         model_features(loans, customers, F.year("origination_date").alias("test_year")), "backtest"
     )
     history = labelled(features).where(year.isNotNull())
-    encoding = Encoding.fit(features)
-    vectors = encoding.vectorize(history)
-
-    train_loans = _training_sizes(history)
-    fits = [partial(DefaultModel.fit, vectors.where(year < test), encoding) for test in train_loans]
-    models = dict(zip(train_loans, run_together(loans.sparkSession, fits)))
+    train_loans = _training_sizes(history, max_years)
+    trials = [Trial(year < test) for test in train_loans]
+    models = dict(zip(train_loans, fit_models(history, Encoding.fit(features, max_levels), trials)))
 
     log_odds = _choose(year, {test: model.log_odds() for test, model in models.items()}, "double")
     scored = history.where(year.isin(*models)).withColumn(PROBABILITY, probability(log_odds))
@@ -63,17 +62,14 @@ def penalty_search(
     grid: Sequence[Decimal] = PENALTY_GRID,
     folds: int = FOLDS,
     seed: int = SEED,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Cross-validate each ``c`` on the same stratified folds, and mark the one of least loss."""
     fold = F.col("fold")
     loans = materialize(stratified_folds(features, folds, seed), "folds")
-    encoding = Encoding.fit(features)
-    vectors = encoding.vectorize(loans)
-
-    trials = list(product(grid, range(folds)))
-    fit = partial(DefaultModel.fit, encoding=encoding, tolerance=SEARCH_TOLERANCE)
-    fits = [partial(fit, vectors.where(fold != held_out), c=float(c)) for c, held_out in trials]
-    models = dict(zip(trials, run_together(features.sparkSession, fits)))
+    settings = list(product(grid, range(folds)))
+    trials = [Trial(fold != held_out, float(c)) for c, held_out in settings]
+    models = dict(zip(settings, fit_models(loans, Encoding.fit(features, max_levels), trials)))
 
     def score_fold(held_out: int) -> DataFrame:
         by_penalty = F.map_from_arrays(
@@ -103,11 +99,11 @@ def penalty_search(
     )
 
 
-def _training_sizes(history: DataFrame) -> dict[int, int]:
+def _training_sizes(history: DataFrame, max_years: int) -> dict[int, int]:
     """The number of earlier loans of each year whose earlier years hold both labels."""
     years = history.groupBy("test_year").agg(F.count("*"), F.sum(LABEL))
     sizes, earlier_loans, earlier_defaults = {}, 0, 0
-    for year, loans, defaults in sorted(collect_few(years, MAX_YEARS, "origination years")):
+    for year, loans, defaults in sorted(collect_few(years, max_years, "years (max_years)")):
         if 0 < earlier_defaults < earlier_loans:
             sizes[year] = earlier_loans
         earlier_loans += loans
