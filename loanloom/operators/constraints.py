@@ -15,7 +15,8 @@ from loanloom.operators.frames import union_all
 from loanloom.operators.joins import flag_unmatched, lookup
 from loanloom.schema import Table
 from loanloom.sources.book import Book
-from loanloom.sources.scratch import materialize
+from loanloom.sources.csv_files import WRONG_FIELD_COUNT, ragged_line
+from loanloom.sources.scratch import Scratch
 
 # Why a row is refused. The first reason that applies counts.
 BAD_TYPE = "bad_type"
@@ -77,20 +78,23 @@ def type_rows(text: DataFrame, table: Table) -> DataFrame:
     """Type a load file, and give a ``reason`` to rows with an unfitting value or without a key.
 
     Those rows keep the delivered text as ``record``, since typing loses what was wrong with it.
+    A line with too many or too few fields is refused too, and kept whole as ``line``.
     """
     typed = text.select(
         *[_typed(table, name).alias(name) for name in table.columns],
         F.struct(*table.columns).alias("record"),
+        ragged_line(text).alias("line"),
     )
     unfitting = [F.isnull(name) & ~is_blank(F.col(f"record.{name}")) for name in table.columns]
-    reason = F.when(F.greatest(*unfitting), BAD_TYPE).when(F.isnull(table.key), NULL_KEY)
+    reason = F.when(F.isnotnull("line"), WRONG_FIELD_COUNT)
+    reason = reason.when(F.greatest(*unfitting), BAD_TYPE).when(F.isnull(table.key), NULL_KEY)
     record = F.when(F.isnotnull("reason"), F.col("record"))
     return typed.withColumn("reason", reason).withColumn("record", record)
 
 
-def refuse_repeated_keys(typed: DataFrame, table: Table) -> DataFrame:
+def refuse_repeated_keys(typed: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     """Of the rows that share a key, keep one if they are identical and refuse all otherwise."""
-    rows = materialize(typed.withColumn("_row", F.monotonically_increasing_id()), table.name)
+    rows = scratch.materialize(typed.withColumn("_row", F.monotonically_increasing_id()), "rows")
     values = F.struct(*table.columns[1:])
     survivor = F.when(F.min(values) == F.max(values), F.min("_row")).otherwise(-1)
     repeated = (
@@ -100,7 +104,7 @@ def refuse_repeated_keys(typed: DataFrame, table: Table) -> DataFrame:
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    judged = lookup(rows, materialize(repeated, "repeated-keys"), table.key, "left")
+    judged = lookup(rows, scratch.materialize(repeated, "repeated-keys"), table.key, "left")
     return _refuse(judged, F.col("_row") != F.col("_survivor"), REPEATED_KEY).select(*typed.columns)
 
 

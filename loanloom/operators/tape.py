@@ -20,7 +20,13 @@ from loanloom.functions.parsing import (
 )
 from loanloom.operators.frames import first_per_key, last_per_key
 from loanloom.schema import CUSTOMERS, TAPE_COLUMNS
-from loanloom.sources.csv_files import require_columns
+from loanloom.sources.csv_files import (
+    RAGGED_LINE,
+    WRONG_FIELD_COUNT,
+    ragged_line,
+    require_columns,
+    require_whole_lines,
+)
 
 # What senders write for "no value". Case and spaces matter, so 'none' and ' NA' are real text.
 MISSING_TOKENS = ("", "n/a", "N/A", "NA", "None", "NULL", "null", "NaN", "nan")
@@ -28,12 +34,24 @@ MISSING_TOKENS = ("", "n/a", "N/A", "NA", "None", "NULL", "null", "NaN", "nan")
 # The tape statuses that mean a loan has defaulted, exactly as written.
 DEFAULT_STATUSES = ("Charged Off", "Default")
 
+# Stands for the field at fault when a line has more or fewer fields than its header.
+WHOLE_LINE = "(line)"
+# A stored quarantine keeps the record as JSON, so that it outlives a change of the tape's layout.
+REJECT_SCHEMA = (
+    "record_no bigint, source_file string, column_name string, reason string, raw_value string, "
+    "record string"
+)
+SIGHTING_SCHEMA = f"{CUSTOMERS.schema}, loan_id bigint, record_no bigint"
+
 
 def required_fields(tape: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Keep ``record_no`` and the required columns, as text, with missing values as null."""
+    """Keep ``record_no`` and the required columns, as text, with missing values as null.
+
+    The fields of a ragged line cannot be told apart, so one fails the job.
+    """
     require_columns(tape.columns, TAPE_COLUMNS, "The loan tape")
     fields = [_text(name, missing_tokens).alias(name) for name in TAPE_COLUMNS]
-    return tape.select("record_no", *fields)
+    return require_whole_lines(tape).select("record_no", *fields)
 
 
 def screen(tape: DataFrame, extra_amounts: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +82,8 @@ def screen(tape: DataFrame, extra_amounts: Sequence[str] = ()) -> DataFrame:
         **{name: read_decimal(tape[name], MONEY) for name in extra_amounts},
     }
     faulty_field = (
-        F.when(F.isnull("id"), "id")
+        F.when(F.isnotnull("ragged_line"), WHOLE_LINE)
+        .when(F.isnull("id"), "id")
         .when(F.isnull("member_id"), "member_id")
         .when(F.isnull("loan_amnt"), "loan_amnt")
         .when(F.isnull("term_months"), "term")
@@ -72,8 +91,9 @@ def screen(tape: DataFrame, extra_amounts: Sequence[str] = ()) -> DataFrame:
         .when(F.isnull("int_rate") & _text("record.int_rate").isNotNull(), "int_rate")
     )
     typed = [value.alias(name) for name, value in values.items()]
+    record = F.struct("*").dropFields(RAGGED_LINE).alias("record")
     return (
-        tape.select("record_no", *typed, F.struct("*").alias("record"))
+        tape.select("record_no", *typed, record, ragged_line(tape).alias("ragged_line"))
         .withColumn("faulty_field", faulty_field)
         .withColumn("record", F.when(F.isnotnull("faulty_field"), F.col("record")))
     )
@@ -81,21 +101,23 @@ def screen(tape: DataFrame, extra_amounts: Sequence[str] = ()) -> DataFrame:
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The typed, usable records of a screened tape. Repeated records stay."""
-    return screened.where(F.isnull("faulty_field")).drop("faulty_field", "record")
+    return screened.where(F.isnull("faulty_field")).drop("faulty_field", "record", "ragged_line")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The unusable records: the first field at fault, why, and the ``record`` as delivered."""
     delivered = F.array(*[f"record.{name}" for name in TAPE_COLUMNS])
     raw_value = F.map_from_arrays(F.lit(list(TAPE_COLUMNS)), delivered)[F.col("faulty_field")]
+    reason = F.when(F.isnotnull("ragged_line"), WRONG_FIELD_COUNT)
+    reason = reason.when(_text("raw_value").isNull(), "missing").otherwise("unreadable")
     return (
         screened.where(F.isnotnull("faulty_field"))
-        .withColumn("raw_value", raw_value)
+        .withColumn("raw_value", F.coalesce("ragged_line", raw_value))
         .select(
             "record_no",
             "record.source_file",
             F.col("faulty_field").alias("column_name"),
-            F.when(_text("raw_value").isNull(), "missing").otherwise("unreadable").alias("reason"),
+            reason.alias("reason"),
             "raw_value",
             "record",
         )
@@ -112,8 +134,8 @@ def current_records(records: DataFrame) -> DataFrame:
     return last_per_key(records, "id", ["record_no"])
 
 
-def build_loans(records: DataFrame) -> DataFrame:
-    """The loan dimension: one row per clean record, with its ``record_no``."""
+def build_loans(records: DataFrame, *carry: str) -> DataFrame:
+    """The loan dimension: one row per clean record, with ``record_no`` and columns to ``carry``."""
     return records.select(
         "record_no",
         F.col("id").alias("loan_id"),
@@ -124,6 +146,7 @@ def build_loans(records: DataFrame) -> DataFrame:
         "term_months",
         F.col("issue_d").alias("origination_date"),
         F.col("loan_status_clean").alias("loan_status"),
+        *carry,
     )
 
 

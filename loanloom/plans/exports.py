@@ -43,12 +43,14 @@ def export_book(spark: SparkSession, book: Book, output: str) -> Book:
     return dict(zip(book, run_together(spark, writes)))
 
 
-def export_tape(spark: SparkSession, tape_path: str, output: str, as_of: date) -> DataFrame:
+def export_tape(
+    spark: SparkSession, tape_path: str, output: str, as_of: date, multiline: bool = True
+) -> DataFrame:
     """Turn a raw tape into the four star tables, and return one row of totals for each.
 
     Unusable records go to ``output/quarantine`` with their reason. Repeated loans are kept.
     """
-    with cached(tape.screen(read_tape(spark, tape_path))) as screened:
+    with cached(tape.screen(read_tape(spark, tape_path, multiline))) as screened:
         tape.rejected(screened).write.parquet(f"{output}/quarantine", mode="overwrite")
         records = tape.accepted(screened)
         book = {
@@ -72,15 +74,15 @@ def export_ledger_from_terms(
 ) -> DataFrame:
     """Write the ledger that terms and notices imply, and the loans with the status it gives them.
 
-    Returns one row per loan with its status and the totals of its installments.
+    Their row counts and defaults go to ``output/control_totals``. Returns one row per loan with
+    its status and the totals of its installments.
     """
-    ledger = schedule.apply_outcomes(loans, notices, as_of)
-    book = {LOANS: schedule.derive_loan_status(loans, ledger), PAYMENTS: ledger}
-    written = export_book(loans.sparkSession, book, output)
-    if log.isEnabledFor(logging.INFO):
-        totals = control_totals(written).select("table_name", "row_count", "defaulted_rows")
-        for table_totals in totals.collect():
-            log.info("Wrote %s: %d rows, %d of them defaulted", *table_totals)
+    ledger = export_csv(schedule.apply_outcomes(loans, notices, as_of), output, PAYMENTS.name)
+    statuses = export_csv(schedule.derive_loan_status(loans, ledger), output, LOANS.name)
+    written = {LOANS: statuses, PAYMENTS: ledger}
+    totals = control_totals(written).select("table_name", "row_count", "defaulted_rows")
+    for table_totals in export_csv(totals, output, "control_totals").collect():
+        log.info("Wrote %s: %d rows, %d of them defaulted", *table_totals)
     return _loan_report(written)
 
 

@@ -52,9 +52,11 @@ def train_and_export(loans: DataFrame, customers: DataFrame, output: str) -> Sco
     return ScoringRun(training, exported, holdout)
 
 
-def score_tape(spark: SparkSession, tape_path: str, output: str) -> ScoringRun:
+def score_tape(
+    spark: SparkSession, tape_path: str, output: str, multiline: bool = True
+) -> ScoringRun:
     """Run ``train_and_export`` straight from a raw tape, on the last record of each loan."""
-    records = materialize(tape.clean(read_tape(spark, tape_path)), "records")
+    records = materialize(tape.clean(read_tape(spark, tape_path, multiline)), "records")
     loans = tape.build_loans(tape.current_records(records))
     return train_and_export(loans, tape.build_customers(records), output)
 

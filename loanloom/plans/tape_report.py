@@ -27,6 +27,7 @@ def build_vintage_report(
     output: str,
     as_of: date,
     on_finished: StageListener | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Store a tape as a book under ``output``, check it, publish its views and report on it.
 
@@ -34,8 +35,7 @@ def build_vintage_report(
     ``superseded_records`` and unusable ones in ``rejected_records``. Every stage is a Parquet
     table in ``output``; after a stop, the same call does only the unfinished ones.
     """
-    raw_tape = read_tape(spark, tape_path)
-    inputs = (Location(spark, tape_path).fingerprint(), as_of)
+    inputs = (Location(spark, tape_path).fingerprint(), as_of, multiline)
     progress = Progress(spark, output, inputs, on_finished)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -43,7 +43,8 @@ def build_vintage_report(
         progress.run(name, lambda: build().write.parquet(path, mode="overwrite"))
         return spark.read.parquet(path)
 
-    screened = stage("screened_records", lambda: tape.screen(raw_tape))
+    read = partial(read_tape, spark, tape_path, multiline)
+    screened = stage("screened_records", lambda: tape.screen(read()))
     records = stage("current_records", lambda: tape.current_records(tape.accepted(screened)))
     independent = {
         PAYMENTS.name: lambda: rebuild_ledger(records, as_of).select(*PAYMENTS.columns),

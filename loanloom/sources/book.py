@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loanloom.schema import STAR, Table
-from loanloom.sources.csv_files import read_text_csv
+from loanloom.sources.csv_files import RAGGED_LINE, read_text_csv, require_whole_lines
 from loanloom.sources.filesystem import Location
 
 Book = Mapping[Table, DataFrame]
@@ -34,9 +34,9 @@ def read_catalog_book(spark: SparkSession, database: str, tables: Sequence[Table
 
 
 def read_csv_book(spark: SparkSession, folder: str, tables: Sequence[Table] = STAR) -> Book:
-    """Read a book from trusted CSV files. A value that is not of its type fails the job."""
+    """Read a book from trusted CSV files. A ragged line or an unfitting value fails the job."""
     return {
-        table: read_load_file(spark, folder, table).select(
+        table: require_whole_lines(read_load_file(spark, folder, table)).select(
             *map(_strictly_typed, StructType.fromDDL(table.schema))
         )
         for table in tables
@@ -55,9 +55,9 @@ def load_file(spark: SparkSession, folder: str, table: Table) -> Location:
 def read_load_file(
     spark: SparkSession, folder: str, table: Table, multiline: bool = True
 ) -> DataFrame:
-    """The declared columns of a table's load file, as text."""
+    """The declared columns of a table's load file, as text, and the mark of ragged lines."""
     path = load_file(spark, folder, table).path
-    return read_text_csv(spark, path, table.columns, multiline).select(*table.columns)
+    return read_text_csv(spark, path, table.columns, multiline).select(*table.columns, RAGGED_LINE)
 
 
 def _strictly_typed(field: StructField) -> Column:

@@ -1,18 +1,22 @@
 """CSV files with a header, in the RFC 4180 dialect that spreadsheets and databases use."""
 
 import csv
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loanloom.session import estimated_bytes
 from loanloom.sources.filesystem import Location
+from loanloom.sources.scratch import materialize
 
 # Quotes are escaped by doubling, backslashes are ordinary, and outer spaces belong to the value.
 DIALECT = {
@@ -23,6 +27,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The column that holds a line whose fields do not match its header, and why such a line is refused.
+RAGGED_LINE = "_ragged_line"
+WRONG_FIELD_COUNT = "wrong_field_count"
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NONCHARACTER = "\ufdd0"
 HEADER_READERS = 32
@@ -38,9 +46,39 @@ def require_columns(present: Sequence[str], required: Sequence[str], source: str
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(absent)}")
 
 
-def text_schema(columns: Sequence[str]) -> StructType:
-    """A schema that leaves every field as the text that was delivered."""
-    return StructType([StructField(name, StringType()) for name in columns])
+class Layout(NamedTuple):
+    """What the header line of a delivered file says about the rest of it."""
+
+    columns: tuple[str, ...]
+    line_ending: str = "\n"
+
+    def options(self, multiline: bool) -> dict[str, str | bool]:
+        """Reader options. Left to guess the line ending, Spark would also rewrite it in values."""
+        ending = {"lineSep": self.line_ending} if multiline else {}
+        # Fields are only counted if all of them are parsed.
+        counting = {"columnNameOfCorruptRecord": RAGGED_LINE, "columnPruning": False}
+        return {**DIALECT, "multiLine": multiline, **ending, **counting}
+
+    def schema(self) -> StructType:
+        """A schema that leaves every field as the text that was delivered."""
+        names = (*self.columns, RAGGED_LINE)
+        return StructType([StructField(name, StringType()) for name in names])
+
+
+def ragged_line(text: DataFrame) -> Column:
+    """The delivered line if it has more or fewer fields than its header, else null."""
+    if RAGGED_LINE not in text.columns:
+        return F.lit(None).cast("string")
+    # Spark refuses a query that needs nothing but this column of a CSV file.
+    first = F.col("`{}`".format(text.columns[0].replace("`", "``"))).cast("string")
+    return F.when(F.isnotnull(RAGGED_LINE), F.coalesce(F.btrim(RAGGED_LINE, F.lit("\r\n")), first))
+
+
+def require_whole_lines(text: DataFrame) -> DataFrame:
+    """For readers without a quarantine: the same rows, but a ragged line fails the job."""
+    line = ragged_line(text)
+    problem = F.concat(F.lit("A line has more or fewer fields than its header: "), line)
+    return text.where(F.isnull(F.assert_true(line.isNull(), problem)))
 
 
 def read_text_csv(
@@ -53,22 +91,37 @@ def read_text_csv(
     """Read delivered CSV files as text, matching columns by the header of each file.
 
     Spark applies one file's header to a whole folder by position. Senders reorder and add
-    columns, so files are grouped by header and each layout is read on its own.
+    columns, so files are grouped by header and each layout is read on its own. Lines with too many
+    or too few fields are kept and marked; see ``ragged_line``.
 
     Pass ``multiline=False`` when no value holds a line break: Spark can then split large files.
     ``origin_column`` adds Spark's file metadata, which says where each row came from.
     """
-    layouts = files_by_header(spark, path) or {tuple(required): []}
+    layouts = files_by_header(spark, path) or {Layout(tuple(required)): []}
     parts = []
-    for header, files in layouts.items():
-        require_columns(header, required, next(iter(files), path))
-        reader = spark.read.options(**DIALECT, multiLine=multiline, recursiveFileLookup=True)
+    for layout, files in layouts.items():
+        require_columns(layout.columns, required, next(iter(files), path))
+        reader = spark.read.options(**layout.options(multiline), recursiveFileLookup=True)
         source = path if len(layouts) == 1 else [_escape_glob(file) for file in files]
-        part = reader.csv(source, schema=text_schema(header))
+        part = reader.csv(source, schema=layout.schema())
         parts.append(part.withColumn(origin_column, F.col("_metadata")) if origin_column else part)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def spread_large_files(text: DataFrame, path: str) -> DataFrame:
+    """If a file under ``path`` is too large for one task, share out its rows before they are used.
+
+    They are stored, because Spark would move filters, and the parsing in them, before a shuffle.
+    """
+    spark = text.sparkSession
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    total = estimated_bytes(files)
+    if total <= task_bytes or files.where(F.col("length") > task_bytes).select("path").isEmpty():
+        return text
+    return materialize(text.repartition(math.ceil(total / task_bytes)), "delivery")
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A wrong header or a malformed value fails the job."""
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
@@ -86,15 +139,16 @@ def export_csv(rows: DataFrame, output: str, table_name: str) -> DataFrame:
     return _write_csv(rows, f"{output}/{table_name}", "overwrite")
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files under ``path`` by their column names. Only first lines are read."""
+def files_by_header(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
+    """Group the files under ``path`` by their layout. Only first lines are read."""
     files = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
     with ThreadPoolExecutor(HEADER_READERS) as pool:
-        first_lines = pool.map(lambda file: Location(spark, file).first_line(), files)
+        first_lines = pool.map(lambda file: Location(spark, file).first_line(True), files)
     layouts = defaultdict(list)
     for file, line in zip(files, first_lines):
         if line is not None:
-            layouts[_column_names(line)].append(file)
+            header = line.rstrip("\r\n")
+            layouts[Layout(_column_names(header), line[len(header) :] or "\n")].append(file)
     return dict(layouts)
 
 

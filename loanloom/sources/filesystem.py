@@ -31,27 +31,29 @@ class Location:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"Cannot create the folder {self.path}")
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
+    def make_temporary_folder(self, prefix: str) -> "TemporaryFolder":
         """Create a new subfolder that is removed again when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
+        return TemporaryFolder(self, prefix)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob; none if it does not exist."""
         return sorted(match.getName() for match in (self / pattern)._matches())
 
-    def first_line(self) -> str | None:
+    def first_line(self, keep_ending: bool = False) -> str | None:
         """The first line that is not blank, after decompression; None if there is none."""
         jvm = self.spark._jvm
         codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
         stream = self._fs.open(self._path)
         if codec := codecs.getCodec(self._path):
             stream = codec.createInputStream(stream)
-        text = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        with closing(text):
-            return next((line for line in iter(text.readLine, None) if line.strip()), None)
+        with closing(jvm.java.util.Scanner(stream, "UTF-8")) as text:
+            lines = iter(lambda: text.findWithinHorizon(r"[^\r\n]+(?:\r\n?|\n)?", 0), None)
+            line = next(filter(str.strip, lines), None)
+        return line if keep_ending or line is None else line.rstrip("\r\n")
+
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def write_line(self, line: str) -> None:
         """Create or overwrite this file with a line of text."""
@@ -84,6 +86,19 @@ class Location:
         return [match.getPath() for match in self._fs.globStatus(self._path) or ()]
 
 
+class TemporaryFolder(Location):
+    """A folder that this application has made under a new name, and so the only kind it removes."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder without waiting for the application to end."""
+        self._fs.delete(self._path, True)
+
+
 def digest(*values: object) -> str:
     """A short, stable name for the given plain values that is safe to use in a path."""
     return hashlib.sha256(repr(values).encode()).hexdigest()[:32]

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,26 @@ from loanloom.sources.filesystem import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class Scratch:
+    """A new folder in the cluster's shared checkpoint folder. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Location(spark, _shared_folder(spark)).make_temporary_folder(purpose)
+        self.path = self._folder.path
+
+    def materialize(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once into a Parquet table in this folder, and return that table."""
+        rows.write.parquet(f"{self.path}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+
+    def free(self) -> None:
+        """Remove the folder now. Its tables can no longer be read."""
+        self._folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the cluster's shared checkpoint folder, for this application only."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(purpose).path
+    """The path of a new ``Scratch`` folder."""
+    return Scratch(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -21,10 +39,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession, purpose).materialize(rows, "rows")
 
 
 @contextmanager
@@ -43,5 +58,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="loanloom-")

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.columns import constant_rows
 from loanloom.schema import NUMBERED_TAPE_COLUMNS, TAPE_COLUMNS
-from loanloom.sources.csv_files import read_text_csv, require_columns
+from loanloom.sources.csv_files import (
+    ragged_line,
+    read_text_csv,
+    require_columns,
+    spread_large_files,
+)
 
 # Record numbers of successive files lie this far apart, which leaves room for files of 1 TiB.
 FILE_STRIDE = 2**40
@@ -23,6 +28,9 @@ def read_tape(
     Fails, naming every absent required column, before any record is read. All columns are kept
     as text. Records are identified by ``record_no`` and ``source_file``; CSV files without those
     are numbered in order of file name and position, with gaps. Such numbers hold for one read only.
+
+    A file whose values may hold line breaks is read by one task, and then shared out if it is
+    large. With ``multiline=False`` the reading is split too.
     """
     if path.rstrip("/").endswith(".parquet"):
         tape = spark.read.parquet(path)
@@ -35,14 +43,15 @@ def read_tape(
         tape = tape.withColumn("source_file", F.url_decode(encoded_name))
     if "record_no" not in tape.columns:
         tape = _number_records(tape)
-    return with_typed_record_no(tape.drop("_origin"))
+    tape = with_typed_record_no(tape.drop("_origin"))
+    return spread_large_files(tape, path) if multiline else tape
 
 
 def with_typed_record_no(tape: DataFrame) -> DataFrame:
-    """Turn ``record_no`` into a number. Records cannot be told apart without one, so that fails."""
+    """Turn ``record_no`` into a number. Only a ragged line, which is never used, may lack one."""
     problem = F.concat_ws(" ", F.lit("A tape record has no usable record_no in"), "source_file")
-    record_no = F.coalesce(F.col("record_no").try_cast("bigint"), F.raise_error(problem))
-    return tape.withColumn("record_no", record_no)
+    failure = F.when(ragged_line(tape).isNull(), F.raise_error(problem))
+    return tape.withColumn("record_no", F.coalesce(F.col("record_no").try_cast("bigint"), failure))
 
 
 def _number_records(tape: DataFrame) -> DataFrame:

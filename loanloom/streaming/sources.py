@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from loanloom.schema import NUMBERED_TAPE_COLUMNS
-from loanloom.sources.csv_files import DIALECT, files_by_header, require_columns, text_schema
+from loanloom.sources.csv_files import Layout, files_by_header, require_columns
 from loanloom.sources.tape_files import with_typed_record_no
 
 
@@ -25,15 +25,17 @@ def tape_stream(
     folder: str,
     columns: Sequence[str] | None = None,
     files_per_batch: int | None = None,
+    line_ending: str | None = None,
 ) -> DataFrame:
-    """Tape files with the agreed ``columns``. A file with another header stops the stream.
+    """Tape files with agreed ``columns`` and ``line_ending``. Another header stops the stream.
 
-    By default these are the columns of the files that have arrived, or else the required ones.
+    By default these are those of the files that have arrived, or else the required columns.
     """
-    columns = columns or next(iter(files_by_header(spark, folder)), NUMBERED_TAPE_COLUMNS)
-    require_columns(columns, NUMBERED_TAPE_COLUMNS, "The layout of a tape stream")
-    reader = _reader(spark, files_per_batch).options(**DIALECT, multiLine=True, enforceSchema=False)
-    return with_typed_record_no(reader.schema(text_schema(columns)).csv(folder))
+    arrived = next(iter(files_by_header(spark, folder)), Layout(NUMBERED_TAPE_COLUMNS))
+    layout = Layout(tuple(columns or arrived.columns), line_ending or arrived.line_ending)
+    require_columns(layout.columns, NUMBERED_TAPE_COLUMNS, "The layout of a tape stream")
+    reader = _reader(spark, files_per_batch).options(**layout.options(True), enforceSchema=False)
+    return with_typed_record_no(reader.schema(layout.schema()).csv(folder))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
