@@ -47,6 +47,7 @@ def fold_spellings(segments: DataFrame) -> DataFrame:
     """Merge the rows of ``by_segment`` whose labels differ only in case or accents.
 
     Each merged label is shown in its smallest spelling, so the report is the same on every run.
+    The collation also equates other variants of a character, such as ``2`` and ``²``.
     """
     folded = [F.collate(label, FOLDING_COLLATION).alias(f"_{label}") for label in SEGMENT]
     merged = segments.groupBy(*folded).agg(

@@ -14,6 +14,7 @@ from loanloom.functions.dates import inclusive_range, months_apart
 from loanloom.functions.labels import dpd_bucket
 from loanloom.operators.staging import installment_delinquent, unpaid_amount
 from loanloom.operators.windows import SlicedWindow
+from loanloom.sources.scratch import materialize
 
 
 def bucket_totals(payments: DataFrame) -> DataFrame:
@@ -48,9 +49,13 @@ def delinquency_buckets(payments: DataFrame) -> DataFrame:
     return with_bucket_share(bucket_totals(payments))
 
 
-def in_due_order(payments: DataFrame) -> SlicedWindow:
-    """Each loan's installments by due date and then id. Rows without loan or date are left out."""
-    return SlicedWindow.over(_dated(payments), ["due_date", "payment_id"], group_by=["loan_id"])
+def in_due_order(payments: DataFrame, *columns: str) -> SlicedWindow:
+    """Each loan's installments by due date and then id. Rows without loan or date are left out.
+
+    The ledger is read once, into a table of just these keys and ``columns``.
+    """
+    narrow = _dated(payments).select("loan_id", "due_date", "payment_id", *columns)
+    return SlicedWindow.over(materialize(narrow, "due"), ["due_date", "payment_id"], ["loan_id"])
 
 
 def delinquency_spells(payments: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def delinquency_spells(payments: DataFrame) -> DataFrame:
     late = installment_delinquent()
     follows_late = or_zero("previous_days_late") != 0
     numbered = (
-        in_due_order(payments)
+        in_due_order(payments, "days_late", "amount_due", "amount_paid")
         .with_previous("previous_days_late", "days_late")
         .with_running_total("spell_no", (late & ~follows_late).cast("int"))
         .result()

@@ -18,20 +18,28 @@ MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", counted: str | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has at most one row per ``key``.
 
     A dimension that fits is broadcast. Otherwise both sides are shuffled once: the rows of each
     hot key are spread over all tasks, and only those keys' dimension rows are copied to meet them.
     For few rows, such as a micro-batch, only the part of the dimension that they need is shuffled.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the dimension has
+    ``counted`` each key's rows in a column, that names the hot keys and nothing is sampled.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
     if fits_broadcast(wanted := rows.select(key)):
         dimension = dimension.join(F.broadcast(wanted), key, "left_semi")
 
-    is_hot = _is_hot(rows, key)
+    if counted:
+        hits = dimension.select(key, (F.col(counted) * HOT_KEY_SAMPLE).alias("count"))
+    else:
+        hits = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    key_type = rows.schema[key].dataType.simpleString()
+    is_hot = _is_hot(hits, F.xxhash64(F.col(key).try_cast(key_type)))
     salts = shuffle_partitions(rows.sparkSession)
     # Salting by input partition also separates identical rows, and repeats exactly on a retry.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -47,9 +55,7 @@ def flag_unmatched(rows: DataFrame, column: str, keys: DataFrame, flag: str) ->
     return matched.select(*rows.columns, F.coalesce(flag, F.isnotnull(column)).alias(flag))
 
 
-def _is_hot(rows: DataFrame, key: str) -> Column:
-    """A test, valid on both sides of the join, for the frequent keys of ``rows``, null included."""
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
-    hits = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("hash")).count()
+def _is_hot(hits: DataFrame, key_hash: Column) -> Column:
+    """A test, valid on both sides of the join, for the most often counted keys, null included."""
     hottest = hits.where(F.col("count") >= HOT_KEY_MIN_HITS).orderBy(F.desc("count"))
-    return key_hash.isin([hit.hash for hit in hottest.take(MAX_HOT_KEYS)])
+    return key_hash.isin([value for (value,) in hottest.select(key_hash).take(MAX_HOT_KEYS)])

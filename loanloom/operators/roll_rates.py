@@ -45,7 +45,8 @@ def projected_mix(payments: DataFrame, steps: int = 12) -> DataFrame:
 
 def _bucket_moves(payments: DataFrame) -> DataFrame:
     """Count installments by their bucket and the one before, which is null for a loan's first."""
-    rows = in_due_order(payments).with_previous("previous_days_late", "days_late").result()
+    in_order = in_due_order(payments, "days_late")
+    rows = in_order.with_previous("previous_days_late", "days_late").result()
     from_bucket = F.when(F.isnotnull("previous_days_late"), dpd_bucket("previous_days_late"))
     return rows.groupBy(
         from_bucket.alias("from_bucket"), dpd_bucket("days_late").alias("to_bucket")

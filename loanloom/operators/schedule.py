@@ -14,6 +14,7 @@ from loanloom.functions.columns import or_zero
 from loanloom.functions.labels import ACTIVE, DEFAULTED, LATE, PAID, clean_status
 from loanloom.operators.frames import spread_for_expansion
 from loanloom.operators.windows import SlicedWindow
+from loanloom.sources.scratch import materialize
 
 DAYS_PER_INSTALLMENT = 30
 
@@ -81,9 +82,13 @@ def compare_loan_status(loans: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def number_payments(payments: DataFrame) -> DataFrame:
-    """Add ``new_payment_id``, gapless by loan and due order, and the loan's ``installment_no``."""
+    """Map payments to a ``new_payment_id``, gapless by loan and due order, and ``installment_no``.
+
+    The ledger is read once, into a table of its keys.
+    """
+    keys = materialize(payments.select("payment_id", "loan_id", "due_date"), "payment-keys")
     return (
-        SlicedWindow.over(payments, ["due_date", "payment_id"], group_by=["loan_id"])
+        SlicedWindow.over(keys, ["due_date", "payment_id"], group_by=["loan_id"])
         .with_overall_row_number("new_payment_id")
         .with_row_number("installment_no")
         .result()
