@@ -5,18 +5,20 @@ stops. So every batch is written to a new folder, and a small marker file then m
 A batch whose name already has a marker is skipped, which makes reruns and replayed micro-batches
 harmless. Nothing is ever deleted. A table has one writer at a time and any number of readers.
 
-    table/batches/<name>.<attempt>/part-*.parquet
-    table/commits/<sequence>.<append|upsert|replace>.<name>.<attempt>
+    table/batches/<name>.<attempt>/[stripe=<n>/]part-*.parquet
+    table/commits/<sequence>.<append|upsert|replace>.<name>.<attempt>[.<first folded sequence>]
 """
 
 import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from functools import cache
 from itertools import takewhile
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.session import estimated_bytes
@@ -24,11 +26,18 @@ from loanloom.sources.filesystem import Location
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
-# Upserts are folded into the table once there are this many and they amount to this share of it,
-# so the cost of rewriting a large table is spread over a matching volume of changes.
+# This many small batches are folded together. Upserts are only merged into the table once they
+# amount to this share of it, so a rewrite is paid for by a matching volume of changes.
 COMPACT_AFTER_BATCHES = 16
 COMPACT_AFTER_SHARE = 0.1
 
+# Ranges of consecutive keys are dealt in turn to partitions, the stripes, of about this size.
+KEY_RANGE_BITS = 20
+STRIPE_BYTES = 256 * 2**20
+MAX_STRIPES = 2**16
+
+FILES = "_files"
+
 
 class Commit(NamedTuple):
     """The parts of a marker's file name."""
@@ -37,6 +46,15 @@ class Commit(NamedTuple):
     mode: str
     name: str
     attempt: str
+    # The sequence from which on this batch stands for all earlier ones of its kind, if it does.
+    folds: str = ""
+
+
+class Files(NamedTuple):
+    """What a marker records about the files of its batch, so that they need not be listed."""
+
+    size: int = 0
+    stripes: int = 1
 
 
 class BatchTable:
@@ -44,6 +62,7 @@ class BatchTable:
 
     For upserts, give the ``key`` column and a ``resolve`` step that keeps the winning row of each
     key. An upsert writes only its own rows; they are merged with the stored ones on reading.
+    ``by_key_range`` partitions a large table by its integer key, for ``read_versions``.
 
     Keyword arguments of a write are ``notes``: plain values, such as the last id handed out, that
     become visible together with the batch.
@@ -56,12 +75,15 @@ class BatchTable:
         schema: str,
         key: str | None = None,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        by_key_range: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = key
         self.resolve = resolve
+        self.by_key_range = by_key_range
+        self._contents: dict[Commit, dict[str, Any]] = {}
         self._markers = Location(spark, f"{path}/commits")
         self._known = self._find_commits("[0-9]*")
 
@@ -86,7 +108,8 @@ class BatchTable:
     def notes(self) -> dict[str, Any]:
         """The latest value of every note."""
         commits = self._commits()
-        return json.loads(self._marker(commits[-1]).first_line()) if commits else {}
+        content = self._content(commits[-1]) if commits else {}
+        return {name: value for name, value in content.items() if name != FILES}
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -100,10 +123,14 @@ class BatchTable:
         untouched = stored.join(changes, self.key, "left_anti")
         return untouched.unionByName(self.resolve(contested)).select(*self.schema.names)
 
-    def read_versions(self, before: str | None = None) -> DataFrame:
-        """A plain scan of all rows that compete for their key, now or ``before`` a named batch."""
+    def read_versions(self, before: str | None = None, of: DataFrame | None = None) -> DataFrame:
+        """A plain scan of all rows that compete for their key, now or ``before`` a named batch.
+
+        With ``of``, only those that have one of its keys. Other key ranges are not even listed.
+        """
         settled, upserted = self._live_commits(before)
-        return self._read(settled + upserted)
+        versions = self._read(settled + upserted, of if self.by_key_range else None)
+        return versions if of is None else versions.join(of, self.key, "left_semi")
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one batch as they were written; none if there is no such batch."""
@@ -116,12 +143,14 @@ class BatchTable:
             self.replace(f"compaction-{len(self._commits())}", self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once enough upserts have piled up to pay for it."""
+        """Keep the live batches few, at a cost in proportion to what has been written."""
         settled, upserted = self._live_commits()
-        if len(upserted) >= COMPACT_AFTER_BATCHES:
-            pending = estimated_bytes(self._read(upserted))
-            if pending >= COMPACT_AFTER_SHARE * estimated_bytes(self._read(settled)):
-                self.compact()
+        pay_off = self._bytes(upserted) >= COMPACT_AFTER_SHARE * self._bytes(settled)
+        if len(upserted) >= COMPACT_AFTER_BATCHES and pay_off:
+            self.compact()
+        else:
+            self._fold_newest(APPEND, settled)
+            self._fold_newest(UPSERT, upserted)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current rows no longer need. They may be removed while no job runs."""
@@ -129,21 +158,69 @@ class BatchTable:
         live = {*settled, *upserted}
         return [self._folder(commit) for commit in self._commits() if commit not in live]
 
-    def _write(self, mode: str, name: str, rows: DataFrame, notes: dict[str, Any]) -> None:
+    def _fold_newest(self, mode: str, live: list[Commit]) -> None:
+        """Rewrite the newest batches as one, from the first that those after it outweigh."""
+        if len(live) < COMPACT_AFTER_BATCHES:
+            return
+        while len(live) > 2 and self._bytes(live[:1]) > self._bytes(live[1:]):
+            live = live[1:]
+        rows = self.resolve(self._read(live)) if mode == UPSERT else self._read(live)
+        self._write(mode, f"fold-{len(self._commits())}", rows, {}, live[0].sequence)
+
+    def _write(self, mode: str, name: str, rows: DataFrame, notes: dict, folds: str = "") -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name, re.ASCII):
             raise ValueError(f"A batch name takes letters, digits, '_' and '-': {name!r}")
         if self.has(name):
             return
-        commit = Commit(self._next_sequence(), mode, name, uuid.uuid4().hex)
-        rows.to(self.schema).write.parquet(self._folder(commit))
+        commit = Commit(self._next_sequence(), mode, name, uuid.uuid4().hex, folds)
+        files = self._write_files(rows.to(self.schema), self._folder(commit))
         pending = self._markers / f"_{commit.attempt}"
-        pending.write_line(json.dumps({**self.notes(), **notes}))
+        pending.write_line(json.dumps({**self.notes(), **notes, FILES: files}))
         if self._next_sequence() != commit.sequence:
             raise RuntimeError(f"Another job has changed {self.path} while {name} was written")
         pending.rename(self._marker(commit))
 
-    def _read(self, commits: Iterable[Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
+    def _write_files(self, rows: DataFrame, folder: str) -> Files:
+        stripes = 1
+        if self.by_key_range:
+            size = self._bytes(self._live_commits()[0]) or estimated_bytes(rows)
+            stripes = min(1 + size // STRIPE_BYTES, MAX_STRIPES)
+        if stripes == 1:
+            rows.write.parquet(folder)
+        else:
+            striped = rows.withColumn("stripe", self._stripe(stripes)).hint("rebalance", "stripe")
+            striped.write.partitionBy("stripe").parquet(folder)
+        return Files(Location(self.spark, folder).total_bytes(), stripes)
+
+    def _read(self, commits: Iterable[Commit], keys: DataFrame | None = None) -> DataFrame:
+        @cache
+        def wanted(stripes: int) -> set[str]:
+            touched = keys.select(self._stripe(stripes)).distinct()
+            return {f"stripe={stripe}" for (stripe,) in touched.collect()}
+
+        paths = []
+        for commit in commits:
+            folder, stripes = self._folder(commit), self._files(commit).stripes
+            if keys is None or stripes == 1:
+                paths.append(folder)
+            else:
+                present = Location(self.spark, folder).names("stripe=*")
+                paths += [f"{folder}/{name}" for name in present if name in wanted(stripes)]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _stripe(self, stripes: int) -> Column:
+        return F.pmod(F.shiftright(self.key, KEY_RANGE_BITS), stripes)
+
+    def _bytes(self, commits: Iterable[Commit]) -> int:
+        return sum(self._files(commit).size for commit in commits)
+
+    def _files(self, commit: Commit) -> Files:
+        return Files(*self._content(commit).get(FILES, ()))
+
+    def _content(self, commit: Commit) -> dict[str, Any]:
+        if commit not in self._contents:
+            self._contents[commit] = json.loads(self._marker(commit).first_line())
+        return self._contents[commit]
 
     def _live_commits(self, before: str | None = None) -> tuple[list[Commit], list[Commit]]:
         """Since the last replacement: the batches with unique keys, and the upserts."""
@@ -151,7 +228,10 @@ class BatchTable:
         for commit in takewhile(lambda commit: commit.name != before, self._commits()):
             if commit.mode == REPLACE:
                 settled, upserted = [], []
-            (upserted if commit.mode == UPSERT else settled).append(commit)
+            alike = upserted if commit.mode == UPSERT else settled
+            while commit.folds and alike and alike[-1].sequence >= commit.folds:
+                alike.pop()
+            alike.append(commit)
         return settled, upserted
 
     def _commits(self) -> list[Commit]:
@@ -167,7 +247,7 @@ class BatchTable:
         return f"{len(self._commits()):010d}"
 
     def _marker(self, commit: Commit) -> Location:
-        return self._markers / ".".join(commit)
+        return self._markers / ".".join(filter(None, commit))
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/batches/{commit.name}.{commit.attempt}"

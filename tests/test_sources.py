@@ -18,7 +18,13 @@ from loanloom.session import settings
 from loanloom.sources import batch_table, scratch
 from loanloom.sources.batch_table import BatchTable
 from loanloom.sources.book import read_csv_book
-from loanloom.sources.csv_files import MissingColumnsError, export_csv, read_text_csv, write_csv
+from loanloom.sources.csv_files import (
+    MissingColumnsError,
+    export_csv,
+    read_text_csv,
+    require_whole_lines,
+    write_csv,
+)
 from loanloom.sources.tape_files import read_tape
 from tests.small_book import TAPE_HEADER, TAPE_RECORDS, small_book, write_lines
 from tests.support import Stopped, crash_on_commit, frame, lines, physical_plan, rows
@@ -32,7 +38,8 @@ def test_any_text_survives_a_trip_through_csv(spark, values):
     written = frame("a string, b string", values)
     path = f"{scratch.scratch_folder(spark, 'csv')}/text"
     write_csv(written, path)
-    assert rows(read_text_csv(spark, path, ["a", "b"])) == rows(written)
+    delivered = require_whole_lines(read_text_csv(spark, path, ["a", "b"]))
+    assert rows(delivered.select("a", "b")) == rows(written)
 
 
 def test_a_folder_that_the_caller_names_is_never_cleared(tmp_path):
@@ -177,3 +184,30 @@ def test_a_result_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_few(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 3 things"):
         collect_few(spark.range(4), 3, "things")
+
+
+@pytest.mark.parametrize("ending", ["\r\n", "\n", "\r"])
+def test_line_breaks_in_values_stay_whatever_ends_the_lines(spark, tmp_path, ending):
+    records = ["a,b", '"x\r\ny",1', '2,"x\ny\rz"', "3,"]
+    (tmp_path / "file.csv").write_bytes((ending.join(records) + ending).encode())
+    delivered = require_whole_lines(read_text_csv(spark, str(tmp_path), ["a", "b"]))
+    assert rows(delivered.select("a", "b")) == [("2", "x\ny\rz"), ("3", None), ("x\r\ny", "1")]
+
+
+def test_a_trusted_file_with_a_ragged_line_fails(spark, tmp_path):
+    write_lines(tmp_path / "dim_customer.csv", ",".join(CUSTOMERS.columns), "1,20")
+    with pytest.raises(SparkRuntimeException, match="fewer fields than its header: 1,20"):
+        read_csv_book(spark, str(tmp_path), [CUSTOMERS])[CUSTOMERS].count()
+
+
+def test_live_batches_stay_few_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(batch_table, "COMPACT_AFTER_BATCHES", 3)
+    table.append("base", spark.range(100, 50_000).selectExpr("int(id) AS key", "0 AS version"))
+    for n in range(7):
+        table.append(f"new-{n}", frame(VERSIONS, [(n, 0)]))
+        table.upsert(f"change-{n}", frame(VERSIONS, [(100, n)]))
+        table.compact_if_due()
+    reopened = BatchTable(spark, table.path, VERSIONS, "key", table.resolve)
+    live = {Path(file).parent.stem for file in reopened.read().inputFiles()}
+    assert "base" in live and len(live) <= 4
+    assert lines(reopened.read().where("key <= 100")) == [*(f"{n},0" for n in range(7)), "100,6"]
