@@ -2,17 +2,22 @@
 
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.operators import tape
+from loanloom.operators.frames import union_all
 from loanloom.operators.tape_ledger import rebuild_ledger
 from loanloom.plans.exports import export_tape
 from loanloom.plans.rebuilt_ledger import RebuiltLedger
+from loanloom.plans.risk_scores import score_tape
 from loanloom.plans.tape_merge import MergedTape
 from loanloom.plans.tape_report import build_vintage_report, require_sound_keys
 from loanloom.queries.catalog import duckdb_sql
 from loanloom.schema import CUSTOMERS, LOANS, PAYMENTS
+from loanloom.session import settings
 from loanloom.sources.book import read_table
 from loanloom.sources.csv_files import MissingColumnsError, write_csv
 from loanloom.sources.tape_files import read_tape
@@ -149,3 +154,51 @@ def test_broken_keys_are_named():
     book[PAYMENTS] = book[PAYMENTS].union(book[PAYMENTS].where("payment_id = 1"))
     with pytest.raises(ValueError, match=r"fact_payments_key \(2 rows\), loan_customer \(4 rows\)"):
         require_sound_keys(book)
+
+
+def test_long_and_short_records_are_rejected(spark, tmp_path):
+    ragged = [TAPE_RECORDS[0].replace("car", "car,boat"), TAPE_RECORDS[1].split(",Charged")[0]]
+    path = write_lines(tmp_path / "tape.csv", TAPE_HEADER, *ragged, TAPE_RECORDS[2])
+    screened = tape.screen(read_tape(spark, path))
+    assert lines(tape.accepted(screened).select("id")) == ["103"]
+    rejects = tape.rejected(screened).select("reason", "raw_value")
+    assert rows(rejects) == [("wrong_field_count", line) for line in ragged]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    "job",
+    [partial(export_tape, as_of=AS_OF), partial(build_vintage_report, as_of=AS_OF), score_tape],
+)
+def test_a_single_large_file_is_cleaned_by_several_tasks(spark, tmp_path, job, multiline):
+    path = write_lines(tmp_path / "tape.csv", TAPE_HEADER, *TAPE_RECORDS * 80)
+
+    def count_tasks(raw_tape, *_):
+        raise Stopped(raw_tape.select(F.spark_partition_id()).distinct().count())
+
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}),
+        patch.object(tape, "screen", count_tasks),
+        pytest.raises(Stopped) as tasks,
+    ):
+        job(spark, path, f"{tmp_path}/out", multiline=multiline)
+    assert tasks.value.args[0] >= 4
+
+
+def test_a_ninth_file_is_merged_alone(spark, tmp_path):
+    files = [small_tape([record], f"{n}.csv", n) for n, record in enumerate(TAPE_RECORDS[:9])]
+    merged, done = MergedTape(spark, str(tmp_path), AS_OF), []
+    merged.merge_backlog(union_all(files[:8]))
+    merged.merge_backlog(union_all(files), on_merged=done.append)
+    assert done == ["8.csv"]
+    assert lines(merged.loans().select("loan_id")) == ["101", "102", "103", "104", "105", "109"]
+
+
+def test_a_record_that_arrives_between_rolls_gets_its_whole_history(spark, tmp_path):
+    records, ledger = tape.clean(small_tape()), RebuiltLedger(spark, str(tmp_path))
+    ledger.add_records("opening", records.where("id > 102"), date(2015, 12, 1))
+    ledger.roll_forward(records.where("id > 101"), AS_OF)
+    assert lines(ledger.roll_forward(records, AS_OF).select("loan_id")) == ["101"] * 4
+    rebuilt = rebuild_ledger(records, AS_OF)
+    assert rows(ledger.read().drop("payment_id")) == rows(rebuilt.drop("payment_id"))
+    assert rows(ledger.read().select("payment_id")) == rows(rebuilt.select("payment_id"))
