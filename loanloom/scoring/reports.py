@@ -1,22 +1,18 @@
 """Putting scores to use: expected loss, the reasons behind a score, and drift of the inputs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.arithmetic import MONEY, money_total
+from loanloom.functions.arithmetic import money_total
 from loanloom.functions.columns import constant_rows, or_zero
 from loanloom.operators.default_rates import SEGMENT, with_segment
 from loanloom.operators.exposure import defaulted_exposures, loan_totals, recovery_rate
 from loanloom.operators.staging import loan_defaulted
-from loanloom.operators.windows import SlicedWindow
-from loanloom.scoring.features import CATEGORIES, INPUTS, NUMBERS
+from loanloom.scoring.exploration import bin_share, input_bins
+from loanloom.scoring.features import INPUTS
 from loanloom.scoring.model import PROBABILITY, DefaultModel
 from loanloom.sources.scratch import materialize
 
-DRIFT_BINS = 10
-# An empty bin would make the stability index infinite, so shares are raised to this much.
-SMALLEST_SHARE = 0.0001
-
 
 def expected_loss_by_segment(
     loans: DataFrame, customers: DataFrame, payments: DataFrame, scores: DataFrame
@@ -70,54 +66,11 @@ def input_drift(features: DataFrame, applications: DataFrame) -> DataFrame:
     population = features.select(*INPUTS, F.lit(True).alias("is_loan")).unionByName(
         applicants.select(*INPUTS, F.lit(False).alias("is_loan"))
     )
-    values = materialize(
-        population.select("is_loan", F.inline(F.array(*map(_feature_value, INPUTS))))
-        .groupBy("feature", "number", "label")
-        .agg(
-            F.count_if("is_loan").alias("loans"),
-            F.count_if(~F.col("is_loan")).alias("applicants"),
-        ),
-        "input-values",
-    )
-    sizes = values.groupBy("feature").agg(
-        F.sum("loans").alias("all_loans"),
-        F.sum("applicants").alias("all_applicants"),
-        F.sum(F.when(F.isnotnull("number"), F.col("loans"))).alias("ranked_loans"),
-    )
-
-    # The deciles below a number follow from how many loans have a smaller one.
-    deciles_below = F.expr(f"{DRIFT_BINS} * (loans_so_far - loans) div nullif(ranked_loans, 0)")
-    numbers = (
-        SlicedWindow.over(values.where(F.isnotnull("number")), ["number"], group_by=["feature"])
-        .with_running_total("loans_so_far", "loans")
-        .result()
-    )
-    decile = F.when(F.isnotnull("number"), F.least(or_zero(deciles_below), F.lit(DRIFT_BINS - 1)))
-    bins = (
-        numbers.unionByName(values.where(F.isnull("number")), allowMissingColumns=True)
-        # There is one row of sizes per model input.
-        .join(F.broadcast(sizes), "feature")
-        .groupBy("feature", decile, "label")
-        .agg(_bin_share("applicants").alias("new"), _bin_share("loans").alias("known"))
-    )
-    new, known = F.col("new"), F.col("known")
+    bins = input_bins(population, {"loans": F.col("is_loan"), "applicants": ~F.col("is_loan")})
+    new, known = bin_share("applicants"), bin_share("loans")
     drift = bins.groupBy("feature").agg(
         F.count("*").alias("bins"), F.sum((new - known) * F.ln(new / known)).alias("psi")
     )
     names = [{"feature": name} for name in INPUTS]
     every_input = constant_rows(features.sparkSession, names, "feature string")
     return every_input.join(drift, "feature", "left").fillna(0, ["bins"])
-
-
-def _feature_value(name: str) -> Column:
-    return F.struct(
-        F.lit(name).alias("feature"),
-        (F.col(name) if name in NUMBERS else F.lit(None)).cast(MONEY).alias("number"),
-        (F.col(name) if name in CATEGORIES else F.lit(None)).cast("string").alias("label"),
-    )
-
-
-def _bin_share(side: str) -> Column:
-    """Aggregate: a bin's share of one side, at least ``SMALLEST_SHARE``; null without rows."""
-    share = F.try_divide(F.sum(side), F.max(f"all_{side}"))
-    return F.when(share < SMALLEST_SHARE, SMALLEST_SHARE).otherwise(share)

@@ -1,22 +1,28 @@
 """The default model and its reports, against brute-force NumPy versions."""
 
 import math
+from bisect import bisect_left
 from collections import Counter
+from datetime import date
 from decimal import Decimal
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from loanloom.plans.model_registry import ModelRegistry
 from loanloom.plans.risk_scores import score_with_saved_model, train_and_export
 from loanloom.queries import jobs, kpis, risk
 from loanloom.queries.catalog import duckdb_sql
 from loanloom.queries.inputs import Inputs
 from loanloom.schema import APPLICANT_SCHEMA
 from loanloom.scoring import metrics, sampling, validation
-from loanloom.scoring.features import CATEGORIES, INPUTS, NUMBERS, labelled
-from loanloom.scoring.model import INTERCEPT, DefaultModel, train
+from loanloom.scoring.features import CATEGORIES, INPUTS, NUMBERS, Encoding, labelled
+from loanloom.scoring.model import INTERCEPT, DefaultModel, fit_models, train
+from loanloom.scoring.newton import Trial
 from tests.support import duck, frame, lines, rows
 
 FEATURE_SCHEMA = (
@@ -293,3 +299,81 @@ def test_undefined_measures_are_null():
 def test_deciles_of_equal_scores_have_equal_means():
     scored = frame(SCORED_SCHEMA, [(n, n % 2, 0.1) for n in range(25)])
     assert set(by_key(metrics.risk_deciles(scored), "decile").mean_probability) == {0.1}
+
+
+@pytest.mark.parametrize("spread_over", [1, 3])
+def test_fit_reaches_the_minimum_with_values_at_the_limits_of_their_types(
+    spark, sample_folder, spread_over
+):
+    loans = by_key(labelled(risk.model_features(spark, sample_folder)), "loan_id")
+    limits = {"income": "9999999999.99", "age": 2**31 - 1, "loan_amount": "999999999999.99"}
+    limits |= {"term_months": 2**31 - 1} if spread_over == 1 else {}
+    features = labelled(risk.model_features(spark, sample_folder))
+    for n, (name, limit) in enumerate(limits.items()):
+        is_chosen = F.col("loan_id") == int(loans.index[loans.defaulted == 0][n % spread_over])
+        value = F.lit(limit).cast(features.schema[name].dataType)
+        features = features.withColumn(name, F.when(is_chosen, value).otherwise(F.col(name)))
+
+    [model] = fit_models(features, Encoding.fit(features), [Trial(F.lit(True))])
+    loans = by_key(features, "loan_id")
+    x, y = design_matrix(loans, loans), loans.defaulted
+    fitted = by_key(model.coefficients(spark), "feature").coefficient
+    assert objective(x, y, fitted) == pytest.approx(objective(x, y, newton(x, y)), rel=1e-7)
+
+
+def test_a_fit_fails_rather_than_stop_early_or_drop_levels(spark, sample_folder, monkeypatch):
+    features = risk.model_features(spark, sample_folder)
+    with pytest.raises(ValueError, match="more than 3 .*max_levels"):
+        Encoding.fit(features, max_levels=3)
+    monkeypatch.setattr("loanloom.scoring.newton.MAX_PASSES", 1)
+    with pytest.raises(ValueError, match="not converged"):
+        fit_models(features, Encoding.fit(features), [Trial(F.lit(True))])
+
+
+def test_correlations_equal_those_of_pandas(spark, book):
+    found = by_key(risk.feature_correlations(spark, book.folder), "feature_a", "feature_b")
+    assert len(found) == 15
+    for pair, row in found.iterrows():
+        both = book.loans[list(pair)].dropna().astype(float)
+        expected = len(both), both.corr().iloc[0, 1], both.rank().corr().iloc[0, 1]
+        assert tuple(row) == pytest.approx(expected)
+
+
+def test_evidence_follows_the_deciles_of_each_input(spark, book):
+    found, loans = risk.feature_evidence(spark, book.folder).collect(), book.loans[book.y.notna()]
+    for name in INPUTS:
+        bins = loans[name].dropna()
+        if name in NUMBERS:
+            cuts = sorted({sorted(bins)[-(-k * len(bins) // 10) - 1] for k in range(1, 10)})
+            bins = bins.map(partial(bisect_left, cuts)).astype(str)
+        counts = pd.crosstab(bins.reindex(loans.index).fillna("(null)"), loans.defaulted)
+        good, bad = ((counts[label] / counts[label].sum()).clip(0.0001) for label in (0, 1))
+        woe = np.log(good / bad)
+        own = {"(null)" if r.bin is None else r.bin: r for r in found if r.feature == name}
+        assert {key: row.loans for key, row in own.items()} == dict(counts.sum(axis=1))
+        assert {key: row.woe for key, row in own.items()} == pytest.approx(dict(woe))
+        for row in own.values():
+            assert row.information_value == pytest.approx(((good - bad) * woe).sum())
+
+
+def test_a_retrained_model_serves_only_if_it_ranks_better(spark, sample_folder, tmp_path):
+    inputs, registry = Inputs(spark, sample_folder), ModelRegistry(spark, str(tmp_path))
+    retrain = partial(registry.retrain, inputs.loans, inputs.customers)
+    retrain(date(2023, 1, 1))
+    with pytest.raises(ValueError, match="needs both"):
+        retrain(date(1900, 1, 1))
+    assert registry.serving_version == 1
+
+    loans = by_key(inputs.features, "loan_id")
+    year = pd.to_datetime(by_key(inputs.loans, "loan_id").origination_date).dt.year[loans.index]
+    x, y = design_matrix(loans, loans), loans.defaulted
+    later, report = y.notna() & (year >= 2024), rows(retrain(date(2024, 1, 1)))
+    for (_, *measured, _), cutoff in zip(report, (2023, 2024), strict=True):
+        earlier = y.notna() & (year < cutoff)
+        auc = pairwise_auc(x[later] @ newton(x[earlier], y[earlier]), y[later])
+        assert measured == pytest.approx([earlier.sum(), later.sum(), auc])
+    winner = 2 if report[1][3] > report[0][3] else 1
+    assert [row[-1] for row in report] == [winner == 1, winner == 2]
+    serving = DefaultModel.load(spark, f"{tmp_path}/model")
+    assert serving == DefaultModel.load(spark, f"{tmp_path}/versions/{winner}")
+    assert rows(retrain(date(2024, 1, 1))) == report
