@@ -1,21 +1,30 @@
 """Publishing the staging and KPI views, so that analysts can query them in SQL."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from loanloom.functions.columns import or_zero
 from loanloom.operators import default_rates, delinquency, exposure, staging, vintage
 from loanloom.operators.frames import union_all
-from loanloom.schema import CUSTOMERS, LOANS, PAYMENTS
+from loanloom.plans.view_definitions import VIEWS
+from loanloom.schema import CUSTOMERS, LOANS, PAYMENTS, STAR
 from loanloom.session import run_together
 from loanloom.sources.book import Book, read_table, table_path
+from loanloom.sources.catalog import checked_name
 from loanloom.sources.csv_files import write_csv
+from loanloom.sources.filesystem import Location
 from loanloom.sources.scratch import materialize
 
 Views = dict[str, DataFrame]
 
+# The session setting that names the stored book which the published views follow.
+FOLLOWED_FOLDER = "spark.loanloom.publishedBook"
+
 
 class Aggregates(NamedTuple):
     """The passes over the book that the KPIs are derived from."""
@@ -27,17 +36,33 @@ class Aggregates(NamedTuple):
     balances: DataFrame
 
 
-def publish_views(spark: SparkSession, book: Book) -> list[str]:
-    """Create or replace the session's three staging and thirteen KPI views; return their names.
+def publish_views(spark: SparkSession, book: Book | str, follow: str = "") -> list[str]:
+    """Name the book's tables in this session, and create or replace the sixteen views over them.
 
-    The views store nothing. Each query on them is optimised as a whole and reads the book anew.
+    Nothing is stored and no rows are read. A ``book`` that is a folder of Parquet tables is listed
+    anew by every query. DataFrames are taken as they are, until a job of this session writes to
+    the stored book in the folder ``follow``.
     """
-    staged = _staging_views(book)
-    _create_views(staged)
-    customers, loans, payments = map(spark.table, staged)
-    kpis = _kpi_views(customers, loans, _aggregates(customers, loans, payments))
-    _create_views(kpis)
-    return [*staged, *kpis]
+    spark.conf.set(FOLLOWED_FOLDER, follow.rstrip("/"))
+    if isinstance(book, str):
+        _name_files(spark, book)
+    else:
+        _name_tables(book)
+    return create_views(spark)
+
+
+def create_views(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Create or replace the views: as lasting ones in a ``database``, or else in this session."""
+    kind, prefix = ("VIEW", f"{checked_name(database)}.") if database else ("TEMPORARY VIEW", "")
+    for name, definition in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {definition.format(db=prefix)}")
+    return list(VIEWS)
+
+
+def follow_changes(spark: SparkSession, folder: str, changed: Callable[[], Book]) -> None:
+    """After a write to ``folder``: if the published views follow it, show them its new state."""
+    if spark.conf.get(FOLLOWED_FOLDER, None) == folder.rstrip("/"):
+        _name_tables(changed())
 
 
 def store_kpis(spark: SparkSession, book: Book, output: str) -> Views:
@@ -51,47 +76,45 @@ def store_kpis(spark: SparkSession, book: Book, output: str) -> Views:
         rows.write.parquet(table_path(output, name), mode="overwrite")
         return read_table(spark, output, name)
 
-    customers, loans, payments = _staging_views(book).values()
-    aggregates = _aggregates(customers, loans, payments)
+    customers, loans = staging.stage_customers(book[CUSTOMERS]), staging.stage_loans(book[LOANS])
+    aggregates = _aggregates(customers, loans, staging.stage_payments(book[PAYMENTS]))
     shared = run_together(spark, [partial(materialize, rows, "kpis") for rows in aggregates])
     kpis = _kpi_views(customers, loans, Aggregates(*shared))
     return dict(zip(kpis, run_together(spark, [partial(store, *kpi) for kpi in kpis.items()])))
 
 
-def list_views(spark: SparkSession, names: list[str]) -> Views:
-    """Those of the given names that the catalog lists as views, each read by its name."""
-    listed = spark.sql("SHOW VIEWS").where(F.col("viewName").isin(names))
-    return {view.viewName: spark.table(view.viewName) for view in listed.collect()}
+def list_views(spark: SparkSession, names: Sequence[str], database: str | None = None) -> Views:
+    """Those of the given names that the session or a database lists as views, each read by name."""
+    place, prefix = (f"IN {checked_name(database)}", f"{database}.") if database else ("", "")
+    listed = spark.sql(f"SHOW VIEWS {place}").where(F.col("viewName").isin(*names))
+    return {view.viewName: spark.table(prefix + view.viewName) for view in listed.collect()}
 
 
 def describe(views: Views) -> DataFrame:
-    """The columns and the number of rows of each view."""
+    """The columns of each view, its number of rows, and the sum of all its numbers but ids."""
+
+    def control_total(view: DataFrame) -> Column:
+        numbers = [field.name for field in view.schema if isinstance(field.dataType, NumericType)]
+        sums = [or_zero(F.sum(name)) for name in numbers if not name.endswith("_id")]
+        return sum((total.cast("decimal(34,4)") for total in sums), F.lit(0)).cast("decimal(38,4)")
+
     return union_all(
         view.agg(
             F.lit(name).alias("view_name"),
             F.lit(",".join(view.columns)).alias("column_names"),
             F.count("*").alias("row_count"),
+            control_total(view).alias("control_total"),
         )
         for name, view in views.items()
     )
 
 
-def run_sql(spark: SparkSession, book: Book, sql: str, output: str | None = None) -> DataFrame:
-    """Answer SQL on the book's tables and views, and export it to a new CSV folder if asked."""
-    _create_views({table.name: rows for table, rows in book.items()})
-    publish_views(spark, book)
+def run_sql(spark: SparkSession, sql: str, output: str | None = None) -> DataFrame:
+    """Answer SQL on the published tables and views, and export it to a new CSV folder if asked."""
     answer = spark.sql(sql)
     return write_csv(answer, output) if output else answer
 
 
-def _staging_views(book: Book) -> Views:
-    return {
-        "stg_customer": staging.stage_customers(book[CUSTOMERS]),
-        "stg_loan": staging.stage_loans(book[LOANS]),
-        "stg_payments": staging.stage_payments(book[PAYMENTS]),
-    }
-
-
 def _aggregates(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> Aggregates:
     return Aggregates(
         months=default_rates.by_month(loans),
@@ -123,6 +146,14 @@ def _kpi_views(customers: DataFrame, loans: DataFrame, aggregates: Aggregates) -
     }
 
 
-def _create_views(views: Views) -> None:
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+def _name_tables(book: Book) -> None:
+    for table, rows in book.items():
+        rows.select(*table.columns).createOrReplaceTempView(table.name)
+
+
+def _name_files(spark: SparkSession, folder: str) -> None:
+    for table in STAR:
+        path = table_path(folder, table.name)
+        if Location(spark, path).exists():
+            files = "parquet.`{}`".format(path.replace("`", "``"))
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS SELECT * FROM {files}")

@@ -3,14 +3,18 @@
 The folder's own tables are never changed. To keep the output, call ``loanloom.plans`` instead.
 """
 
+import uuid
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators import tape
 from loanloom.operators.audit import HANDOVER_TOTALS, control_totals
-from loanloom.plans import views
+from loanloom.plans import catalog_book, stored_book, views
 from loanloom.plans.exports import export_book, export_ledger_from_terms
+from loanloom.plans.model_registry import ModelRegistry
 from loanloom.plans.rebuilt_ledger import RebuiltLedger
 from loanloom.plans.risk_scores import score_tape, train_and_export
 from loanloom.plans.stored_ledger import StoredLedger
@@ -48,21 +52,40 @@ EXPOSURE_BY_QUARTER_AND_REGION = """
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the sixteen views, and list each with its columns and number of rows."""
-    published = views.publish_views(spark, read_book(spark, folder, [CUSTOMERS, LOANS, PAYMENTS]))
-    return views.describe(views.list_views(spark, published))
+    published = views.publish_views(spark, folder)
+    return views.describe(views.list_views(spark, published)).drop("control_total")
+
+
+def catalog_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Create lasting views over empty tables, fill those, and read the views in a new session."""
+    database = _new_database()
+    names = catalog_book.create_book(spark, database, scratch_folder(spark, "warehouse"))
+    catalog_book.fill_book(spark, read_book(spark, folder, [CUSTOMERS, LOANS, PAYMENTS]), database)
+    return views.describe(views.list_views(spark.newSession(), names, database))
+
+
+def feed_to_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a published copy of the book, and give how its headline KPIs moved."""
+    stored = scratch_folder(spark, "book")
+    ledger = stored_book.store_book(spark, read_book(spark, folder), stored)
+    stored_book.publish_book(spark, stored)
+    merge = partial(ledger.merge_and_rewrite, "feed", Inputs(spark, folder).feed)
+    return stored_book.kpi_movement(spark, merge)
 
 
 def adhoc_view_query(
     spark: SparkSession, folder: str, sql: str = EXPOSURE_BY_QUARTER_AND_REGION
 ) -> DataFrame:
     """Answer an analyst's SQL over the stored tables and the published views."""
-    return views.run_sql(spark, read_book(spark, folder), sql)
+    views.publish_views(spark, folder)
+    return views.run_sql(spark, sql)
 
 
 def store_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Store the thirteen KPIs as tables, and list each with its columns and number of rows."""
     book = read_book(spark, folder, [CUSTOMERS, LOANS, PAYMENTS])
-    return views.describe(views.store_kpis(spark, book, scratch_folder(spark, "kpis")))
+    stored = views.store_kpis(spark, book, scratch_folder(spark, "kpis"))
+    return views.describe(stored).drop("control_total")
 
 
 def book_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,13 +122,30 @@ def tape_ledger_roll_forward(
 ) -> DataFrame:
     """Store the tape's ledger as of the month before, advance it, and give the changed rows."""
     records = materialize(tape.clean(Inputs(spark, folder).tape), "records")
-    month_before = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
     ledger = RebuiltLedger(spark, scratch_folder(spark, "rebuilt-ledger"))
-    ledger.add_records("opening", records, month_before)
+    ledger.add_records("opening", records, _month_before(as_of))
     values = ("loan_id", "amount_due", "amount_paid", "days_late", "status", "change")
     return ledger.roll_forward(records, as_of).select("record_no", "due_date", *values)
 
 
+def tape_month_close(spark: SparkSession, folder: str, as_of: date = TAPE_AS_OF) -> DataFrame:
+    """Close a month with the tape's newest file, and give the delinquency buckets at both ends."""
+    raw_tape, stored = Inputs(spark, folder).tape, scratch_folder(spark, "tape-book")
+    [newest_file] = raw_tape.agg(F.max_by("source_file", "record_no")).first()
+    is_new = F.col("source_file") == newest_file
+    book = stored_book.TapeBook(spark, stored, _month_before(as_of))
+
+    def buckets() -> DataFrame:
+        report = spark.table("kpi_delinquency_buckets")
+        return materialize(report.select(F.lit(book.as_of).alias("as_of"), "*"), "buckets")
+
+    book.merge("opening", raw_tape.where(~is_new))
+    stored_book.publish_book(spark, stored)
+    opening = buckets()
+    book.close_month(raw_tape.where(is_new), as_of)
+    return opening.unionByName(buckets())
+
+
 def tape_to_vintage_report(spark: SparkSession, folder: str, as_of: date = TAPE_AS_OF) -> DataFrame:
     """Run the chain from the raw tape through stored tables and views to the vintage report."""
     output = scratch_folder(spark, "tape-report")
@@ -124,6 +164,39 @@ def tape_to_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return run.training.scored.select("loan_id", LABEL, PROBABILITY)
 
 
+def risk_score_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load exported scores as the table ``dim_risk_score``, and join every loan to it in SQL."""
+    book, database = read_book(spark, folder, [LOANS, CUSTOMERS]), _new_database()
+    exports = scratch_folder(spark, "scores")
+    train_and_export(book[LOANS], book[CUSTOMERS], exports)
+    catalog_book.create_book(spark, database, scratch_folder(spark, "warehouse"))
+    catalog_book.fill_book(spark, book, database)
+    catalog_book.load_risk_scores(spark, f"{exports}/dim_risk_score", database)
+    return spark.sql(
+        f"""SELECT loan.loan_id, customer_id, loan_amount, score.loan_id IS NOT NULL AS scored,
+                   default_probability
+            FROM {database}.dim_loan AS loan
+            LEFT JOIN {database}.dim_risk_score AS score ON score.loan_id = loan.loan_id"""
+    )
+
+
+def model_promotion(
+    spark: SparkSession, folder: str, first: date = date(2023, 1, 1), then: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Serve a model of the loans before one date, retrain at a later one, and compare the two."""
+    inputs, registry = Inputs(spark, folder), ModelRegistry(spark, scratch_folder(spark, "models"))
+    registry.retrain(inputs.loans, inputs.customers, first)
+    return registry.retrain(inputs.loans, inputs.customers, then)
+
+
+def _new_database() -> str:
+    return f"book_{uuid.uuid4().hex}"
+
+
+def _month_before(day: date) -> date:
+    return (day.replace(day=1) - timedelta(days=1)).replace(day=1)
+
+
 def _ledger_copy(spark: SparkSession, folder: str) -> StoredLedger:
     book = read_book(spark, folder, [LOANS, CALENDAR, PAYMENTS])
     return StoredLedger.from_book(spark, scratch_folder(spark, "ledger"), book)

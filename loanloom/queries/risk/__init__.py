@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans.risk_scores import score_with_saved_model, train_and_save
 from loanloom.queries.inputs import Inputs
-from loanloom.scoring import metrics, reports, sampling, validation
+from loanloom.scoring import exploration, metrics, reports, sampling, validation
 from loanloom.scoring.features import LABEL, encode_long, labelled
 from loanloom.scoring.model import train
 from loanloom.scoring.rules import rule_risk
@@ -36,6 +36,16 @@ def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     return encode_long(model_features(spark, folder))
 
 
+def feature_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The default rate, weight of evidence and information value over each input's range."""
+    return exploration.input_evidence(model_features(spark, folder))
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear and rank correlations among the numeric inputs and the default label."""
+    return exploration.input_correlations(model_features(spark, folder))
+
+
 def stratified_split(spark: SparkSession, folder: str, seed: int = sampling.SEED) -> DataFrame:
     """The labelled loans, divided repeatably into three quarters for training and one for tests."""
     split = sampling.stratified_split(labelled(model_features(spark, folder)), seed=seed)

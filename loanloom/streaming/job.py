@@ -20,14 +20,18 @@ class StreamJob(ABC):
     """A streaming job that keeps its output and its checkpoint together under ``folder``.
 
     To restart it, construct it with the same folder and start it on the same source.
+    ``lookups``, the tables that every batch consults, stay cached while it runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *lookups: DataFrame):
         self.spark = spark
         self.folder = folder
+        self._lookups = lookups
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as ``"1 minute"``, or only what has arrived."""
+        for table in self._lookups:
+            table.persist()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
         state_store = {name: self.spark.conf.get(name, value) for name, value in ON_DISK.items()}
@@ -36,7 +40,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        try:
+            self.start(stream).awaitTermination()
+        finally:
+            for table in self._lookups:
+                table.unpersist()
 
     @abstractmethod
     def read(self) -> DataFrame:

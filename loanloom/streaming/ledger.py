@@ -32,8 +32,8 @@ class DelinquencyBuckets(LedgerUpsert):
     """Keeps the ledger, and the days-past-due report on it, current.
 
     The ledger is totalled once. After that, each batch takes the old state of its installments
-    out of the totals and puts the new state in. Finding the old state scans a few ledger columns,
-    but shuffles only the rows that the batch is about.
+    out of the totals and puts the new state in. Finding the old state reads only the ranges of
+    payment ids that the batch touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, book: Book):

@@ -53,9 +53,9 @@ class DefaultAlerts(BatchwiseJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, loans: DataFrame, customers: DataFrame):
-        super().__init__(spark, folder)
-        self.loans = stage_loans(loans)
-        self.customers = stage_customers(customers)
+        self.loans = stage_loans(loans).select("loan_id", "customer_id", "loan_status")
+        self.customers = stage_customers(customers).select("customer_id", "region")
+        super().__init__(spark, folder, self.loans, self.customers)
         self.alerts = BatchTable(
             spark, f"{folder}/default_alerts", ALERT_SCHEMA, "loan_id", feed.earliest_alerts
         )
@@ -76,8 +76,8 @@ class VintageAnalysis(BatchwiseJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, loans: DataFrame):
-        super().__init__(spark, folder)
-        self.loans = stage_loans(loans)
+        self.loans = stage_loans(loans).select("loan_id", "origination_date")
+        super().__init__(spark, folder, self.loans)
         self.counts = BatchTable(spark, f"{folder}/vintage_analysis", COHORT_SCHEMA)
 
     def apply_batch(self, name: str, rows: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -118,6 +119,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def ledger_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds every scan of a ledger file that any of its queries ran."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList().takeRight(100)
+        return [recent.apply(n) for n in range(recent.size())]
+
+    earlier, scans = {execution.executionId() for execution in executions()}, []
+    yield scans
+    for execution in executions():
+        if execution.executionId() not in earlier:
+            plan = execution.physicalPlanDescription()
+            scans += re.findall(r"Location: .*/fact_payments\.parquet", plan)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -100,7 +100,8 @@ def test_publishing_again_replaces_the_views(spark):
 
 def test_sql_joins_tables_to_views_and_is_exported(spark, tmp_path):
     sql = "SELECT loan_type, ead FROM dim_loan JOIN kpi_ead_lgd USING (loan_id) WHERE ead < 100"
-    assert lines(views.run_sql(spark, small_book(), sql, f"{tmp_path}/answer")) == ["Home,50.00"]
+    views.publish_views(spark, small_book())
+    assert lines(views.run_sql(spark, sql, f"{tmp_path}/answer")) == ["Home,50.00"]
     exported = "".join(path.read_text() for path in (tmp_path / "answer").glob("*.csv"))
     assert "loan_type,ead\nHome,50.00\n" in exported
 

@@ -1,11 +1,17 @@
 """The shape of the plans that the queries get when nothing is small enough to broadcast."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanloom.operators.calendar import calendar_for_book
+from loanloom.plans import views
 from loanloom.queries.catalog import named_queries
-from tests.support import physical_plan
+from loanloom.schema import LOANS, PAYMENTS
+from tests.small_book import small_book
+from tests.support import ledger_scans, physical_plan
 
 # The most shuffles that each query may plan. The last one or two carry only a few partial totals.
 SHUFFLE_BUDGET = {
@@ -63,3 +69,28 @@ def test_tape_parsing_stays_small_enough_for_the_jvm_to_compile(spark, sample_fo
 def test_foreign_keys_are_counted_before_they_are_joined(plan_of, name):
     joined_inputs = re.findall(r"SortMergeJoin .*\n.* Sort .*\n\W*(\w+)", plan_of(name))
     assert joined_inputs == ["HashAggregate"] * 3
+
+
+@pytest.mark.parametrize(
+    "name, most", [("check_ledger_rules", 3), ("delinquency_spells", 1), ("assign_payment_ids", 1)]
+)
+def test_the_ledger_is_scanned_few_times(spark, sample_folder, as_if_large, name, most):
+    with ledger_scans(spark) as scans:
+        named_queries()[name](spark, sample_folder).collect()
+    assert 0 < len(scans) <= most
+
+
+def test_publishing_scans_no_installments(spark, sample_folder, as_if_large):
+    with ledger_scans(spark) as scans:
+        views.publish_views(spark, sample_folder)
+        views.run_sql(spark, "SELECT 1").collect()
+    assert scans == []
+
+
+def test_a_calendar_of_many_years_is_built_by_many_tasks():
+    book = small_book()
+    payments = book[PAYMENTS].withColumn("paid_date", F.lit(date(2199, 1, 5)))
+    days = calendar_for_book(book[LOANS], payments).withColumn("task", F.spark_partition_id())
+    by_task = [days for _, days in days.groupBy("task").count().collect()]
+    assert sum(by_task) == (date(2200, 1, 1) - date(2021, 1, 1)).days
+    assert max(by_task) < sum(by_task) / 4

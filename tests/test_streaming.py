@@ -87,7 +87,7 @@ def test_ledger_and_its_bucket_report(spark, inputs, feed_through):
     assert_ends_at(ledger.drop("message_id"), inputs, "ledger_upsert", "* EXCLUDE change")
     assert_ends_at(ledger.where(F.isnotnull("message_id")), inputs, "latest_installment_states")
     refused = f"SELECT * FROM ({duckdb_sql('judged_messages')}) WHERE reason IS NOT NULL"
-    assert_matches_sql(job.ledger.quarantine.read().distinct(), inputs.folder, refused)
+    assert_matches_sql(job.ledger.quarantine.read(), inputs.folder, refused)
 
 
 def test_daily_postings(inputs, feed_through):
