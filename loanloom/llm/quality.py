@@ -2,7 +2,7 @@
 
 A host with three documents, two of them bad, is weaker evidence than one with two thousand of
 three thousand. Failure rates are therefore shrunk towards a beta prior that is fitted to all
-hosts. Signals are computed within each row, and only counts per host are shuffled.
+hosts. Signals are computed within each row, and judging shuffles only counts per host.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import covered_length, let
-from loanloom.llm.documents import WORD, document_id, text_of, whole_row
+from loanloom.llm.documents import KEY, WORD, document_id, document_key, text_of, whole_row
 from loanloom.operators.joins import lookup
 from loanloom.sources.scratch import materialize
 
@@ -56,12 +56,15 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     A null or empty text has no words and fails; a value at a limit passes. A row without a
     source is judged by its text alone. Long texts count whole; other columns are ignored.
     """
-    return _judge(docs, document_id(), rules)
+    return _judge(docs, [document_id()], rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
-    return _judge(docs, whole_row(), rules).where("kept").select("row.*")
+    key = [*document_key(), F.xxhash64(text_of("source")).alias("source_hash")]
+    rejected = _judge(docs, key, rules).where(~F.col("kept"))
+    rows = docs.select(*key, whole_row())
+    return rows.join(rejected, [*KEY, "source_hash"], "left_anti").select("row.*")
 
 
 def host_verdicts(checked: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -117,9 +120,9 @@ def text_signals(text: Column) -> Column:
     return let(words, lambda words: let(lines, lambda lines: measure(words, lines)))
 
 
-def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+def _judge(docs: DataFrame, carried: list[Column], rules: QualityRules) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower(F.trim(text_of("source"))), HOST, 1), F.lit(""))
-    measured = docs.select(carried, F.inline(F.array(text_signals(text_of()))), host.alias("host"))
+    measured = docs.select(*carried, F.inline(F.array(text_signals(text_of()))), host.alias("host"))
 
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (
