@@ -3,7 +3,7 @@
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. From where they
 agree, expectation-maximisation estimates how reliable each is, which gives every span a soft
 label. A logistic classifier is trained on those and decides. The texts are searched once, and
-only counts of votes are shuffled.
+finding the spans shuffles only counts of votes.
 """
 
 from codecs import BOM_UTF32_BE
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.columns import constant
 from loanloom.llm import weak_supervision as weak
 from loanloom.llm.arrays import let, running
-from loanloom.llm.documents import document_id, text_of, whole_row
+from loanloom.llm.documents import KEY, document_id, document_key, text_of, whole_row
 from loanloom.llm.pii_labelers import LABELERS, SHAPES, TRAITS, candidate_spans
 from loanloom.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     Every row gives one row, repeated ones and those without an id too. A null or empty text has
     no spans, long texts are searched whole, and other columns are ignored.
     """
-    return _find(docs, document_id(), classifier)
+    return _find(docs, [document_id()], classifier)
 
 
 def mask_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
@@ -61,8 +61,10 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 
     A text without spans stays as it is, null included. Overlapping spans are masked whole.
     """
+    found = _find(docs, document_key(), classifier).where(F.size("spans") > 0).dropDuplicates(KEY)
+    rows = docs.select(*document_key(), whole_row()).join(found, KEY, "left")
     masked = F.col("row").withField("text", mask(F.col("row.text"), F.col("spans")))
-    return _find(docs, whole_row(), classifier).select(masked.alias("row")).select("row.*")
+    return rows.select(masked.alias("row")).select("row.*")
 
 
 def fit_span_classifier(found: DataFrame) -> SpanClassifier:
@@ -109,8 +111,8 @@ def mask(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
-def _find(docs: DataFrame, carried: Column, classifier: SpanClassifier | None) -> DataFrame:
-    found = docs.select(carried, candidate_spans(text_of()).alias("candidates"))
+def _find(docs: DataFrame, carried: list[Column], classifier: SpanClassifier | None) -> DataFrame:
+    found = docs.select(*carried, candidate_spans(text_of()).alias("candidates"))
     found = materialize(found, "candidates")
     classifier = classifier or fit_span_classifier(found)
     kinds = constant([shape.kind for shape in SHAPES], "array<string>")
