@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from loanloom.llm.batches import map_texts
 from loanloom.llm.components import connected_components, relabel
-from loanloom.llm.documents import document_id, document_key, whole_row
+from loanloom.llm.documents import KEY, document_id, document_key, whole_row
 from loanloom.llm.popcount_join import BITS, spanning_links
 from loanloom.operators.joins import lookup
 from loanloom.sources.scratch import materialize
@@ -45,9 +45,9 @@ def drop_near_duplicates(
     a repeated row stays once.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    first = grouped.groupBy("group").agg(F.min("key").alias("key"))
-    rows = docs.select(F.struct(*document_key()).alias("key"), whole_row())
-    return rows.dropDuplicates(["key"]).join(first, "key", "left_semi").select("row.*")
+    first = grouped.groupBy("group").agg(F.min("key").alias("key")).select("key.*")
+    rows = docs.select(*document_key(), whole_row())
+    return rows.dropDuplicates(KEY).join(first, KEY, "left_semi").select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
