@@ -14,8 +14,10 @@ from loanloom.llm.documents import KEY, document_key, text_of
 from loanloom.operators.joins import lookup
 from loanloom.sources.scratch import materialize
 
-# A run of ASCII letters and digits, and of any characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits, and of any characters beyond ASCII. Java looks listed
+# characters up in a table, which is three times as fast as testing ranges one after another.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+TERM = f"[^{SEPARATORS}]+"
 # Positions are joined in blocks, so a term that fills a long document meets few of its own kind.
 BLOCK_WORDS = 32
 
