@@ -17,7 +17,8 @@ from loanloom.llm.chunks import ChunkMemo, load_tokenizer
 from loanloom.llm.documents import document_id
 from loanloom.llm.packing_plan import Placement, plan_packing
 from loanloom.operators.frames import collect_few
-from loanloom.operators.windows import SlicedWindow
+from loanloom.operators.windows import SLICES_PER_TASK, SlicedWindow
+from loanloom.session import shuffle_partitions
 from loanloom.sources.scratch import materialize
 
 TOKEN_ID = np.dtype("<u4")
@@ -74,7 +75,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
     rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    by_length = SlicedWindow.over(rows, order_by=["doc_id", "piece"], group_by=["length"])
+    slices = SLICES_PER_TASK * shuffle_partitions(pieces.sparkSession)
+    by_length = SlicedWindow.over(rows, ["doc_id", "piece"], group_by=["length"], slices=slices)
     rank = F.col("number") - 1
     nth, per_bin = rank - F.col("first_rank"), F.col("per_bin")
     return (
