@@ -34,7 +34,7 @@ _SUMS = (
     *(f"residual * {x}" for x in _DENSE),
     *(f"variance * {x} * {y}" for x, y in combinations_with_replacement(_DENSE, 2)),
 )
-_TOTALS = [*(f"sum({term})" for term in _SUMS), *(f"max(abs({x}))" for x in _DENSE)]
+_TOTALS = [f"sum({term})" for term in _SUMS] + [f"{f}({x})" for f in ("min", "max") for x in _DENSE]
 
 
 class Trial(NamedTuple):
@@ -101,28 +101,30 @@ class _Search:
     def advance(self, cells: np.ndarray) -> None:
         """Take the tried step and plan the next, or shorten it if it made things worse."""
         tried = self.weights + self._step
-        loss, gradient, curvature, largest_inputs = _assemble(cells, len(tried))
+        loss, gradient, curvature, lowest, highest = _assemble(cells, len(tried))
         objective = loss + self._penalty @ tried**2 / 2
         if not objective <= self._objective * (1 + ROUNDING):
             self._step /= 4
             return
         gradient += self._penalty * tried
         curvature += np.diag(self._penalty)
-        scale = 1 / np.sqrt(curvature.diagonal())
+        # The intercept does the work of an input that never varies, whose weight stays 0.
+        is_free = (lowest < highest) | (self._penalty == 0)
+        scale = is_free / np.sqrt(curvature.diagonal())
         step = -scale * np.linalg.lstsq(curvature * np.outer(scale, scale), scale * gradient)[0]
         self.is_done = (
             -gradient @ step <= TOLERANCE * objective
-            and largest_inputs @ np.abs(step) <= SETTLED_LOG_ODDS
+            and np.maximum(highest, -lowest) @ np.abs(step) <= SETTLED_LOG_ODDS
         )
         self.weights = tried + step if self.is_done else tried
         self._step, self._objective = step, objective
 
 
-def _assemble(cells: np.ndarray, size: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """The loss, its gradient and curvature, and the largest size of each input."""
+def _assemble(cells: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The loss, its gradient and curvature, and the lowest and highest value of each input."""
     dense = len(_DENSE)
-    widths = np.cumsum([len(CATEGORIES), 3, dense, dense * (dense + 1) // 2])
-    indicators, counts, slopes, products, extremes = np.split(cells, widths, axis=1)
+    widths = np.cumsum([len(CATEGORIES), 3, dense, dense * (dense + 1) // 2, dense])
+    indicators, counts, slopes, products, lows, highs = np.split(cells, widths, axis=1)
     loans, defaults, loss = counts.sum(axis=0)
     if defaults in (0, loans):
         raise ValueError(
@@ -137,8 +139,13 @@ def _assemble(cells: np.ndarray, size: int) -> tuple[float, np.ndarray, np.ndarr
     product_of[np.triu_indices(dense)] = range(products.shape[1])
     product_of = np.maximum(product_of, product_of.T)[np.ix_(sources, sources)]
 
-    gradient, largest, curvature = np.zeros(size + 1), np.zeros(size + 1), np.zeros((size + 1,) * 2)
+    gradient, curvature = np.zeros(size + 1), np.zeros((size + 1, size + 1))
     np.add.at(gradient, targets, slopes[:, sources])
-    np.maximum.at(largest, targets, extremes[:, sources])
     np.add.at(curvature, (targets[:, :, None], targets[:, None, :]), products[:, product_of])
-    return loss, gradient[:size], curvature[:size, :size], largest[:size]
+
+    # An indicator is 0 in the cells that lack it.
+    lowest = np.where(np.bincount(targets.ravel(), minlength=size + 1) < len(cells), 0, np.inf)
+    highest = -lowest
+    np.minimum.at(lowest, targets, lows[:, sources])
+    np.maximum.at(highest, targets, highs[:, sources])
+    return loss, gradient[:size], curvature[:size, :size], lowest[:size], highest[:size]
