@@ -128,7 +128,7 @@ def _variants(neighbours: DataFrame, block_size: int) -> DataFrame:
 
 
 def _fetch_passages(texts: DataFrame, variants: DataFrame) -> DataFrame:
-    """Each variant with the words of its reach."""
+    """Each variant with the words of its reach: once, or a repeated row would match itself."""
     fields = ["block", "is_split", "at", "left", "right"]
 
     def fetch(batch: pa.RecordBatch) -> list:
@@ -141,7 +141,7 @@ def _fetch_passages(texts: DataFrame, variants: DataFrame) -> DataFrame:
     wanted = variants.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     schema = """doc long, text_hash long, block long, is_split boolean,
         at int, left int, right int, passage binary"""
-    return map_texts(texts.join(wanted, KEY), fetch, schema)
+    return map_texts(texts.join(wanted, KEY), fetch, schema).distinct()
 
 
 def _extended_matches(passages: DataFrame, min_words: int) -> DataFrame:
