@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def duckdb_sql(name: str) -> str:
+    """A DuckDB statement of this package, over views named like the folder's tables."""
+    return (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def document_token_counts(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
