@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by their role.
@@ -51,6 +52,8 @@ class Token(NamedTuple):
     text: str
     # Whether the page itself marks this place as its content.
     marked: bool
+    # The number, from 1, of the outermost article around it; 0 outside all articles.
+    article: int
     position: int
 
 
@@ -60,6 +63,11 @@ class _Element(NamedTuple):
     marked: bool = False
     # Inside the header of an article, whose headline belongs to the content.
     awaits_headline: bool = False
+    article: int = 0
+
+    @property
+    def marks(self) -> tuple[bool, int]:
+        return self.marked, self.article
 
 
 def tokenize(html: str) -> list[Token]:
@@ -67,7 +75,26 @@ def tokenize(html: str) -> list[Token]:
     tokens = _tokenize(html, trust_wrappers=True)
     # Some sites wrap everything in a form, or never close their menu.
     has_words = any(token.text.strip() for token in tokens)
-    return tokens if has_words else _tokenize(html, trust_wrappers=False)
+    return _mark_one_article(tokens if has_words else _tokenize(html, trust_wrappers=False))
+
+
+def _mark_one_article(tokens: list[Token]) -> list[Token]:
+    """Withdraw the marks from the teasers and comments that stand beside a page's own article.
+
+    That is the longest one with a headline, or else the longest. Without a headline it may have
+    begun earlier, so what ``<main>`` holds outside all articles then stays marked.
+    """
+    words, headed = Counter(), set()
+    for token in tokens:
+        if token.marked and token.kind == "<h1>":
+            headed.add(token.article)
+        elif token.marked and token.text.strip():
+            words[token.article] += token.size
+    own = max(words, key=lambda article: (article in headed, words[article]), default=0)
+    if len(words) < 2 or not own:
+        return tokens
+    kept = {own} if own in headed else {own, 0}
+    return [token if token.article in kept else token._replace(marked=False) for token in tokens]
 
 
 def _tokenize(html: str, trust_wrappers: bool) -> list[Token]:
@@ -76,34 +103,36 @@ def _tokenize(html: str, trust_wrappers: bool) -> list[Token]:
         markup = MARKUP.search(html, position)
         end = markup.start() if markup else len(html)
         if end > position and not elements.top.is_furniture:
-            text = unescape(html[position:end])
+            text, around = unescape(html[position:end]), elements.top
             kind = "linked word" if elements.counts["a"] else "word"
-            tokens.append(Token(kind, len(text.split()), text, elements.top.marked, position))
+            tokens.append(Token(kind, len(text.split()), text, *around.marks, position))
         if not markup:
             break
         position = markup.end()
         slash, name, attributes = markup.groups()
         if name:
             name = name.lower()
-            marked = elements.close(name) if slash else elements.open(name, attributes)
-            tokens.append(Token(f"<{slash}{name}>", 1, "" if name in INLINE else " ", marked, end))
+            around = elements.close(name) if slash else elements.open(name, attributes)
+            text = "" if name in INLINE else " "
+            tokens.append(Token(f"<{slash}{name}>", 1, text, *around.marks, end))
             if name in RAW_TEXT_END and not slash and not attributes.endswith("/"):
                 position = RAW_TEXT_END[name].search(html, position).start()
     return tokens
 
 
 class _OpenElements:
-    """The elements around the current place. Each tag reports whether it lies in marked content."""
+    """The elements around the current place. Each tag reports the element that it lies in."""
 
     def __init__(self, trust_wrappers: bool):
         self.top = _Element()
         self.counts = Counter()
         self._parents: list[_Element] = []
         self._trust_wrappers = trust_wrappers
+        self._article_numbers = count(1)
 
-    def open(self, name: str, attributes: str) -> bool:
+    def open(self, name: str, attributes: str) -> _Element:
         if name in VOID or attributes.endswith("/"):
-            return self.top.marked
+            return self.top
         if name not in INLINE:
             self.close("p")
         if name == self.top.name and name in CLOSED_BY_SIBLING:
@@ -119,18 +148,19 @@ class _OpenElements:
         awaits_headline = role != "furniture" and (
             parent.awaits_headline or (role == "header" and marked and not parent.is_furniture)
         )
+        article = parent.article or (next(self._article_numbers) if name == "article" else 0)
         self._parents.append(parent)
-        self.top = _Element(name, is_furniture, marked, awaits_headline)
+        self.top = _Element(name, is_furniture, marked, awaits_headline, article)
         self.counts[name] += 1
-        return parent.marked
+        return parent
 
-    def close(self, name: str) -> bool:
+    def close(self, name: str) -> _Element:
         """Close the innermost element of that name, if any, and all that were left open in it."""
         still_open = self.counts.get(name, 0) - 1
         while 0 <= still_open < self.counts[name]:
             self.counts[self.top.name] -= 1
             self.top = self._parents.pop()
-        return self.top.marked
+        return self.top
 
 
 @lru_cache(1024)

@@ -60,6 +60,21 @@ def test_only_the_article_is_kept(model, html, text):
     assert model.main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "layout, text",
+    [
+        ("<main><article><h1>T</h1>{short}</article><div>{long}</div></main>", "T {short}"),
+        ("<article>{long}</article><article><h1>T</h1>{short}</article>", "T {short}"),
+        ("<main><h2>T</h2><article>{long}</article><article>{short}</article></main>", "T {long}"),
+        ("<main><h1>T</h1><article>{short}</article><p>{long}</main>", "T {short} {long}"),
+        ("<article><h1>T</h1><main>{short}</main></article>", "T {short}"),
+    ],
+)
+def test_unnamed_teasers_and_comments_beside_the_article_are_left_out(model, layout, text):
+    parts = {"short": prose(1, 60), "long": prose(2, 200)}
+    assert model.main_text(layout.format(**parts)) == text.format(**parts)
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_best_of_all_runs(scores):
     places = range(len(scores) + 1)
