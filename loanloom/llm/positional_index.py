@@ -18,7 +18,7 @@ from loanloom.sources.scratch import materialize
 # characters up in a table, which is three times as fast as testing ranges one after another.
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 TERM = f"[^{SEPARATORS}]+"
-# Positions are joined in blocks, so a term that fills a long document meets few of its own kind.
+# The positions of a term are joined as one bitmap for each block of this many words.
 BLOCK_WORDS = 32
 
 
@@ -74,7 +74,7 @@ def search_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Da
     expected = lookup(candidates, ordered, "phrase_id").select(
         *candidates.columns, (F.col("start") + F.size("terms")).alias("end"), F.inline("terms")
     )
-    in_place = F.when(F.col("position") == F.col("start") + F.col("offset"), F.col("offset"))
+    in_place = F.when(F.col("is_in_place"), F.col("offset"))
     length = F.col("end") - F.col("start")
     return (
         _intersect(expected, postings.join(documents, KEY, "left_semi"), slop)
@@ -102,9 +102,21 @@ def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _intersect(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """Join each expected ``term`` to its postings within ``slop`` of ``start + offset``."""
-    place = F.col("start") + F.col("offset")
+    """The rows whose ``term`` stands within ``slop`` of ``start + offset``, with ``is_in_place``.
+
+    A row meets one bitmap per block, however often its term or its whole document is repeated.
+    """
+    place, position = F.col("start") + F.col("offset"), F.col("position")
+
+    def bit(word: Column) -> Column:
+        in_block = F.least(word - F.col("block") * BLOCK_WORDS, F.lit(BLOCK_WORDS)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest(in_block, F.lit(0)))
+
+    def occurs_within(distance: int) -> Column:
+        return F.col("bitmap").bitwiseAND(bit(place + distance + 1) - bit(place - distance)) != 0
+
+    listed = postings.withColumn("block", F.floor(position / BLOCK_WORDS))
+    bitmaps = listed.groupBy(*KEY, "term", "block").agg(F.bit_or(bit(position)).alias("bitmap"))
     blocks = F.sequence(*[F.floor(edge / BLOCK_WORDS) for edge in (place - slop, place + slop)])
-    listed = postings.withColumn("block", F.floor(F.col("position") / BLOCK_WORDS))
-    joined = expected.withColumn("block", F.explode(blocks)).join(listed, [*KEY, "term", "block"])
-    return joined.where(F.abs(F.col("position") - place) <= slop)
+    joined = expected.withColumn("block", F.explode(blocks)).join(bitmaps, [*KEY, "term", "block"])
+    return joined.where(occurs_within(slop)).withColumn("is_in_place", occurs_within(0))

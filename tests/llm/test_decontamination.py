@@ -69,6 +69,12 @@ def test_quotes_count_and_displaced_words_are_only_reported():
     assert bag(docs, "doc_id") - bag(kept, "doc_id") == {(1,): 2, (None,): 1}
 
 
+def test_thousands_of_identical_rows_do_not_meet_each_other():
+    copies = documents([(None, QUESTION)] * 30_000)
+    found = find_contamination(copies, frame(ITEMS, [(1, QUESTION)]))
+    assert bag(found, "n_hit", "contaminated") == {(13, True): 30_000}
+
+
 @pytest.mark.parametrize("values, items", [([], [(1, QUESTION)]), ([(1, QUESTION)], [])])
 def test_an_empty_side_contaminates_nothing(values, items):
     found = find_contamination(documents(values), frame(ITEMS, items))
