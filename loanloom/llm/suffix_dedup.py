@@ -26,7 +26,8 @@ from loanloom.llm.documents import KEY, document_id, document_key
 from loanloom.llm.word_hashes import WordHashes
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import lookup
-from loanloom.operators.windows import SlicedWindow
+from loanloom.operators.windows import SLICES_PER_TASK, SlicedWindow
+from loanloom.session import shuffle_partitions
 from loanloom.sources.scratch import materialize
 
 SUFFIX = ["reach", *KEY, "at", "left", "right"]
@@ -88,7 +89,8 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
 
     The array is cut into even slices, so a head that is in every document spans many tasks.
     """
-    in_order = SlicedWindow.over(suffixes, order_by=["reach", *KEY, "at"], group_by=["head"])
+    slices = SLICES_PER_TASK * shuffle_partitions(suffixes.sparkSession)
+    in_order = SlicedWindow.over(suffixes, ["reach", *KEY, "at"], group_by=["head"], slices=slices)
     return (
         in_order.with_previous("previous", F.struct(*SUFFIX))
         .result()
