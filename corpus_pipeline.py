@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and is written as Parquet before the next one
-starts, so a lost executor never sends the work further back than one stage.
+starts, so a lost executor never sends the work further back than one stage. A stage's table is
+freed once the next is written, so at most two of them take up space at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import decontamination, packing, pii, quality, simhash
 from loanloom.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, tokenizer_path
 from loanloom.sources.book import read_table
-from loanloom.sources.scratch import materialize
+from loanloom.sources.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        scratch = Scratch(spark, name)
+        docs = scratch.materialize(stage(spark, docs, sf_dir), "rows")
+        if previous:
+            previous.free()
+        previous = scratch
     return docs
