@@ -4,6 +4,7 @@ import struct
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
@@ -49,8 +50,12 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     assert bag(corpus_pipeline.run(spark, folder), "doc_id", "ids", "ids_crc32") == expected
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_last_table_stays(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
     assert not bag(corpus_pipeline.run(spark, write_corpus(tmp_path, [])))
+    left = " ".join(path.name for path in set(shared.iterdir()) - earlier)
+    assert [name for name, _ in corpus_pipeline.STAGES if name in left] == ["best_fit_packing"]
 
 
 def test_spans_are_listed_and_digested(spark, folder):
