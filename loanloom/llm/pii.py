@@ -2,8 +2,7 @@
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. From where they
 agree, expectation-maximisation estimates how reliable each is, which gives every span a soft
-label. A logistic classifier is trained on those and decides. The texts are searched once, and
-finding the spans shuffles only counts of votes.
+label. A logistic classifier is trained on those and decides. Only counts of votes are shuffled.
 """
 
 from codecs import BOM_UTF32_BE
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.columns import constant
 from loanloom.llm import weak_supervision as weak
 from loanloom.llm.arrays import let, running
-from loanloom.llm.documents import KEY, document_id, document_key, text_of, whole_row
+from loanloom.llm.documents import document_id, text_of
 from loanloom.llm.pii_labelers import LABELERS, SHAPES, TRAITS, candidate_spans
 from loanloom.sources.scratch import materialize
 
@@ -53,24 +52,29 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     Every row gives one row, repeated ones and those without an id too. A null or empty text has
     no spans, long texts are searched whole, and other columns are ignored.
     """
-    return _find(docs, [document_id()], classifier)
+    found = docs.select(document_id(), candidate_spans(text_of()).alias("candidates"))
+    found = materialize(found, "candidates")
+    classifier = classifier or fit_span_classifier(found, F.col("candidates"))
+    return found.select("doc_id", _accepted_spans(F.col("candidates"), classifier).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """All rows and columns, with each span of ``find_personal_data`` replaced by ``[KIND]``.
 
     A text without spans stays as it is, null included. Overlapping spans are masked whole.
+    After the fit, each text is searched again where it lies instead of being shuffled to its
+    spans. With a given ``classifier`` there is just that pass, and ``docs`` may be a stream.
     """
-    found = _find(docs, document_key(), classifier).where(F.size("spans") > 0).dropDuplicates(KEY)
-    rows = docs.select(*document_key(), whole_row()).join(found, KEY, "left")
-    masked = F.col("row").withField("text", mask(F.col("row.text"), F.col("spans")))
-    return rows.select(masked.alias("row")).select("row.*")
+    spans = _accepted_spans(candidate_spans(text_of()), classifier or fit_span_classifier(docs))
+    return docs.withColumn("text", let(spans, lambda found: mask(F.col("text"), found)))
 
 
-def fit_span_classifier(found: DataFrame) -> SpanClassifier:
-    """Fit on all rows of a column ``candidates``, as ``candidate_spans`` gives it."""
+def fit_span_classifier(docs: DataFrame, candidates: Column | None = None) -> SpanClassifier:
+    """Fit on the ``candidate_spans`` of all texts. Pass ``candidates`` if a column holds them."""
+    if candidates is None:
+        candidates = candidate_spans(text_of())
     # At most one row comes back for each shape and combination of votes and traits.
-    tally = found.select(F.inline("candidates")).groupBy("shape", "evidence").count()
+    tally = docs.select(F.inline(candidates)).groupBy("shape", "evidence").count()
     rows = sorted(tally.collect())
     shapes = np.array([row["shape"] for row in rows])
     counts = np.array([row["count"] for row in rows], float)
@@ -111,10 +115,7 @@ def mask(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
-def _find(docs: DataFrame, carried: list[Column], classifier: SpanClassifier | None) -> DataFrame:
-    found = docs.select(*carried, candidate_spans(text_of()).alias("candidates"))
-    found = materialize(found, "candidates")
-    classifier = classifier or fit_span_classifier(found)
+def _accepted_spans(candidates: Column, classifier: SpanClassifier) -> Column:
     kinds = constant([shape.kind for shape in SHAPES], "array<string>")
 
     def sortable(span: Column) -> Column:
@@ -124,9 +125,9 @@ def _find(docs: DataFrame, carried: list[Column], classifier: SpanClassifier | N
         places = [span[name].alias(name) for name in ("start", "end", "is_base")]
         return F.struct(kinds[span["shape"]].alias("kind"), *places)
 
-    accepted = F.filter("candidates", lambda span: span["is_base"] | classifier.accepts(span))
+    accepted = F.filter(candidates, lambda span: span["is_base"] | classifier.accepts(span))
     spans = _uncovered(F.sort_array(F.transform(accepted, sortable)), lambda span: span["is_base"])
-    return found.withColumn("spans", F.transform(spans, named)).drop("candidates")
+    return F.transform(spans, named)
 
 
 def _uncovered(spans: Column, exempt: Callable[[Column], Column]) -> Column:

@@ -86,8 +86,23 @@ def test_long_runs_and_many_spans_neither_overflow_nor_stall():
     assert bag(masked) == Counter(enumerate(expected.values()))
 
 
+def test_masking_shuffles_no_text_and_runs_on_a_stream(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    documents(enumerate(MASKED)).write.parquet(source)
+    docs = spark.read.parquet(source)
+    plan = pii.mask_personal_data(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+    arriving = spark.readStream.schema(docs.schema).parquet(source)
+    writer = pii.mask_personal_data(arriving, pii.fit_span_classifier(docs)).writeStream
+    progress = str(tmp_path / "progress")
+    writer.trigger(availableNow=True).start(target, checkpointLocation=progress).awaitTermination()
+    assert bag(spark.read.parquet(target)) == Counter(enumerate(MASKED.values()))
+
+
 def test_no_documents_give_no_spans():
     assert not bag(pii.find_personal_data(documents([])))
+    assert not bag(pii.mask_personal_data(documents([])))
 
 
 def test_accuracies_are_recovered_without_labels_and_beat_the_majority():
