@@ -1,5 +1,6 @@
 """The jobs that store a tape: exports, merged deliveries, rolled ledgers and the report chain."""
 
+import re
 from datetime import date
 from functools import partial
 from unittest.mock import patch
@@ -7,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators import tape
+from loanloom.operators import joins, tape
 from loanloom.operators.frames import union_all
 from loanloom.operators.tape_ledger import rebuild_ledger
 from loanloom.plans.exports import export_tape
@@ -30,7 +31,15 @@ from tests.small_book import (
     small_tape,
     write_lines,
 )
-from tests.support import Stopped, assert_matches_sql, crash_on_commit, lines, rows, stop_after
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    crash_on_commit,
+    lines,
+    physical_plan,
+    rows,
+    stop_after,
+)
 
 
 def test_export_replaces_its_output_and_quarantines_whole_records(spark, tmp_path):
@@ -202,3 +211,20 @@ def test_a_record_that_arrives_between_rolls_gets_its_whole_history(spark, tmp_p
     rebuilt = rebuild_ledger(records, AS_OF)
     assert rows(ledger.read().drop("payment_id")) == rows(rebuilt.drop("payment_id"))
     assert rows(ledger.read().select("payment_id")) == rows(rebuilt.select("payment_id"))
+
+
+def test_a_large_rolled_ledger_is_read_in_parts_without_sorting_it(
+    spark, tmp_path, deliveries, as_if_large, monkeypatch
+):
+    merged = MergedTape(spark, str(tmp_path), date(2015, 12, 1))
+    for turn, delivery in enumerate(deliveries):
+        merged.merge(f"delivery-{turn}", delivery)
+    merged.roll_forward(AS_OF)
+    assert_holds_the_newest_records(merged, deliveries)
+
+    plan = physical_plan(merged.ledger())
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert re.search(r"NOT \(\(status#\d+ = DEFAULTED\) <=> true\)", plan)
+    monkeypatch.setattr(joins, "PART_BYTES", 100)
+    parts = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", physical_plan(merged.ledger()))
+    assert min(map(int, parts)) > 20
