@@ -35,6 +35,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NONCHARACTER = "\ufdd0"
 HEADER_READERS = 32
 
+# Values may hold line breaks, so a file cannot be split: whoever reads it does so in one task.
+ROWS_PER_FILE = 250_000
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -130,7 +133,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new folder with one CSV file per task, and return the rows as written."""
+    """Write a new folder of CSV files of bounded length, and return the rows as written."""
     return _write_csv(rows, path, "errorifexists")
 
 
@@ -153,7 +156,7 @@ def files_by_header(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
 
 
 def _write_csv(rows: DataFrame, path: str, mode: str) -> DataFrame:
-    rows.write.options(**DIALECT).csv(path, mode=mode)
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
     return read_typed_csv(rows.sparkSession, path, rows.schema)
 
 

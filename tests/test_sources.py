@@ -211,3 +211,11 @@ def test_live_batches_stay_few_without_rewriting_a_large_table(spark, table, mon
     live = {Path(file).parent.stem for file in reopened.read().inputFiles()}
     assert "base" in live and len(live) <= 4
     assert lines(reopened.read().where("key <= 100")) == [*(f"{n},0" for n in range(7)), "100,6"]
+
+
+def test_what_one_task_exports_is_read_back_by_several(spark, tmp_path):
+    exported = spark.range(600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    written = export_csv(exported, str(tmp_path), "table")
+    by_task = written.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert rows(by_task.select("count")) == [(100_000,), (250_000,), (250_000,)]
+    assert written.exceptAll(exported).isEmpty()
