@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.columns import or_zero
 from loanloom.functions.parsing import is_blank, read_declared
 from loanloom.operators.frames import union_all
-from loanloom.operators.joins import flag_unmatched, lookup
+from loanloom.operators.joins import count_per_key, flag_unmatched, lookup
 from loanloom.schema import Table
 from loanloom.sources.book import Book
 from loanloom.sources.csv_files import WRONG_FIELD_COUNT, ragged_line
@@ -58,16 +58,16 @@ def foreign_key_report(delivery: Delivery) -> DataFrame:
 def key_violations(book: Book) -> DataFrame:
     """For a typed book, the number of rows that break each primary or foreign key."""
 
-    def counts(table: Table, column: str) -> DataFrame:
-        return book[table].groupBy(F.col(column).alias("key")).count()
+    def values(table: Table, column: str) -> DataFrame:
+        return book[table].select(F.col(column).alias("key"))
 
+    primary_keys = {table: count_per_key(values(table, table.key), "key") for table in book}
     faulty_keys = {}
-    for table in book:
-        keys = counts(table, table.key)
+    for table, keys in primary_keys.items():
         faulty_keys[f"{table.name}_key"] = keys.where((F.col("count") > 1) | F.isnull("key"))
         for link in table.foreign_keys:
-            parents = counts(link.parent, link.parent.key)
-            faulty_keys[link.name] = _without_parent(counts(table, link.column), parents)
+            used = values(table, link.column).groupBy("key").count()
+            faulty_keys[link.name] = _without_parent(used, primary_keys[link.parent])
     return union_all(
         keys.agg(F.lit(rule).alias("rule_name"), or_zero(F.sum("count")).alias("n"))
         for rule, keys in faulty_keys.items()

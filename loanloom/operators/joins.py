@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Many-to-one joins and counts that stay balanced when one key holds a large share of the rows.
 
 A pooled loan can own a third of the ledger, and one borrower a third of the loans. Where the
 many side can be aggregated by the key first, operators do that. Elsewhere they use ``lookup``.
@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 1000
 
 # A task holds the rows of this many stored bytes. They can take thirty times as much memory.
 PART_BYTES = 8 * 2**20
+# A task counts about this many different keys at most.
+KEYS_PER_TASK = 1_000_000
 
 _SALT = "_salt"
 
@@ -40,7 +42,7 @@ def lookup(
     if counted:
         hits = dimension.select(key, (F.col(counted) * HOT_KEY_SAMPLE).alias("count"))
     else:
-        hits = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+        hits = _sampled_hits(rows, key)
     key_type = rows.schema[key].dataType.simpleString()
     is_hot = _is_hot(hits, F.xxhash64(F.col(key).try_cast(key_type)))
     salts = shuffle_partitions(rows.sparkSession)
@@ -76,6 +78,26 @@ def key_set(rows: DataFrame, *key: str, sized_like: DataFrame) -> DataFrame:
     return keys if fits_broadcast(sized_like) else keys.hint("shuffle_hash")
 
 
+def count_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The ``count`` of each key, null included, in bounded memory even if nearly all keys differ.
+
+    A plain count holds every key that a task has read. Here only hot keys are counted before the
+    shuffle. The others are counted after it, by a number of tasks that grows with the rows.
+    The rows are counted and sampled right away: materialize costly ones first.
+    """
+    keys = rows.select(key)
+    tasks = 1 + keys.count() // KEYS_PER_TASK
+    if tasks == 1:
+        return keys.groupBy(key).count()
+    is_hot = _is_hot(_sampled_hits(keys, key), F.xxhash64(key))
+    others = keys.where(~is_hot).repartition(max(tasks, shuffle_partitions(rows.sparkSession)), key)
+    return others.groupBy(key).count().unionByName(keys.where(is_hot).groupBy(key).count())
+
+
+def _sampled_hits(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+
+
 def _is_hot(hits: DataFrame, key_hash: Column) -> Column:
     """A test, valid on both sides of the join, for the most often counted keys, null included."""
     hottest = hits.where(F.col("count") >= HOT_KEY_MIN_HITS).orderBy(F.desc("count"))

@@ -1,7 +1,8 @@
 """The staging and KPI views in Spark SQL, which is the form in which a catalog can keep them.
 
 They give the results of the operators of the same names. A view cannot look at the data before
-it is planned, so where a key may be hot, rows are aggregated by it before they are joined.
+it is planned, so where a key may be hot, rows are aggregated by it before they are joined,
+or the join is left in a form that adaptive execution can split.
 ``{db}`` stands for the name of the database and a dot, or for nothing.
 """
 
@@ -121,15 +122,19 @@ VIEWS = {
         SELECT customer_id, region, income_band, total_ead, risk_rank
         FROM exposed
         JOIN (SELECT *, explode(salts) AS salt FROM ranks) USING (total_ead, salt)""",
+    # A loan has about one installment a month, so counting before the join would hold the whole
+    # ledger in memory. It streams past the loans instead, and Spark splits a pooled loan's task.
     "kpi_vintage_analysis": f"""
-        SELECT trunc(origination_date, 'month') AS vintage_month,
-               due_month - 12 * year(origination_date) - month(origination_date) AS months_on_book,
-               sum(due) AS loans_in_cohort, sum(missed) AS cumulative_defaults,
-               {_ratio("sum(missed)", "sum(due)", SHARE)} AS cohort_default_rate
-        FROM (SELECT loan_id, 12 * year(due_date) + month(due_date) AS due_month, count(*) AS due,
-                     count_if(status = '{DEFAULTED}') AS missed
-              FROM {{db}}stg_payments GROUP BY loan_id, due_month)
-        JOIN {{db}}stg_loan USING (loan_id)
+        SELECT vintage_month, months_on_book, count(*) AS loans_in_cohort,
+               count_if(missed) AS cumulative_defaults,
+               {_ratio("count_if(missed)", "count(*)", SHARE)} AS cohort_default_rate
+        FROM (SELECT /*+ SHUFFLE_HASH(loan) */ trunc(origination_date, 'month') AS vintage_month,
+                     due_month - 12 * year(origination_date) - month(origination_date)
+                         AS months_on_book, missed
+              FROM (SELECT loan_id, 12 * year(due_date) + month(due_date) AS due_month,
+                           status = '{DEFAULTED}' AS missed
+                    FROM {{db}}stg_payments)
+              JOIN {{db}}stg_loan AS loan USING (loan_id))
         GROUP BY vintage_month, months_on_book ORDER BY vintage_month, months_on_book""",
     "kpi_cohort_6mo_snapshot": """
         SELECT vintage_month, loans_in_cohort, cumulative_defaults, cohort_default_rate,
