@@ -120,8 +120,8 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def ledger_scans(spark: SparkSession) -> Iterator[list[str]]:
-    """After the block, the list holds every scan of a ledger file that any of its queries ran."""
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of every query and write that it ran."""
 
     def executions() -> list:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -129,12 +129,21 @@ def ledger_scans(spark: SparkSession) -> Iterator[list[str]]:
         recent = store.executionsList().takeRight(100)
         return [recent.apply(n) for n in range(recent.size())]
 
-    earlier, scans = {execution.executionId() for execution in executions()}, []
-    yield scans
+    earlier, plans = {execution.executionId() for execution in executions()}, []
+    yield plans
     for execution in executions():
         if execution.executionId() not in earlier:
-            plan = execution.physicalPlanDescription()
-            scans += re.findall(r"Location: .*/fact_payments\.parquet", plan)
+            plans.append(execution.physicalPlanDescription())
+
+
+@contextmanager
+def ledger_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds every scan of a ledger file that any of its queries ran."""
+    scans = []
+    with executed_plans(spark) as plans:
+        yield scans
+    for plan in plans:
+        scans += re.findall(r"Location: .*/fact_payments\.parquet", plan)
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
