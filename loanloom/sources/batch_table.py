@@ -37,6 +37,8 @@ COMPACT_AFTER_SHARE = 0.1
 KEY_RANGE_BITS = 20
 STRIPE_BYTES = 256 * 2**20
 MAX_STRIPES = 2**16
+# New rows are only shuffled into stripes if their files would otherwise average fewer rows.
+MIN_FILE_ROWS = 100_000
 
 # A rewrite joins each stripe in this many blocks. By default Spark would shuffle them again by key.
 BLOCKS_PER_STRIPE = 32
@@ -98,7 +100,8 @@ class BatchTable:
 
     def append(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows whose keys are new."""
-        self._write(APPEND, name, rows, notes)
+        if not self.has(name):
+            self._write(APPEND, name, rows, notes, arranged_in=self._arrangement(rows))
 
     def upsert(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows that compete with the stored rows of the same key."""
@@ -226,6 +229,15 @@ class BatchTable:
             write_partitions(arranged, folder, "stripe", format="parquet")
         return Files(Location(self.spark, folder).total_bytes(), stripes)
 
+    def _arrangement(self, rows: DataFrame) -> int | None:
+        """The number of stripes, if ``rows`` fill large enough files without a shuffle."""
+        stripes = self._stripes_for(rows)
+        if stripes == 1:
+            return stripes
+        places = rows.select(F.spark_partition_id(), self._stripe(stripes)).toDF("task", "stripe")
+        [file_rows] = places.groupBy("task", "stripe").count().agg(F.avg("count")).first()
+        return stripes if (file_rows or 0) >= MIN_FILE_ROWS else None
+
     def _stripes_for(self, rows: DataFrame) -> int:
         if not self.by_key_range:
             return 1
