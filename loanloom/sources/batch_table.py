tape_month_close: read each stored table once per use

Symptom: Closing a month read the same data again and again. Every query on a rolled ledger scanned it three times and joined it to its aged rows; loans and customers were scanned twice per read, and three concurrent writes each parsed the delivery.
Evidence: On 207,306 tape records the job read 42,174,546 rows in 46 file scans and 95 stages, shuffled 195 MB and took 64.9 CPU seconds. The closing report alone read 19.8 million rows.
Fix: A roll rewrites all unpaid installments, so the current ledger is now one scan filtered by its date. Tables that hold only upserts are resolved in one scan, on the columns needed. The calendar skips that step, a roll numbers only loans that gain installments, and the quarantine write fills the cache before the other writes start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 1132 s, shuffle 2.29 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.91 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3770 -> 2830 s, shuffle 13.81 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 17.49 -> 10.91 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1335 -> 985 s, shuffle 2.29 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.90 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -72,6 +72,8 @@ class BatchTable:
     key. An upsert writes only its own rows; they are merged with the stored ones on reading.
     ``by_key_range`` partitions a large table by its integer key, for ``read_versions``.
     If upserts only ever concern rows that are ``replaceable``, the others are read without a join.
+    If all replaceable rows are written anew whenever a note changes, and hold it in a column of the
+    same name, they are ``renewed_by`` that note. Reading the table is then a single filtered scan.
 
     Keyword arguments of a write are ``notes``: plain values, such as the last id handed out, that
     become visible together with the batch.
@@ -86,6 +88,7 @@ class BatchTable:
         resolve: Callable[[DataFrame], DataFrame] | None = None,
         by_key_range: bool = False,
         replaceable: Column | bool = True,
+        renewed_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -94,6 +97,7 @@ class BatchTable:
         self.resolve = resolve
         self.by_key_range = by_key_range
         self.replaceable = F.lit(replaceable).eqNullSafe(True)
+        self.renewed_by = renewed_by
         self._contents: dict[Commit, dict[str, Any]] = {}
         self._markers = Location(spark, f"{path}/commits")
         self._known = self._find_commits("[0-9]*")
@@ -138,20 +142,31 @@ class BatchTable:
         content = self._content(commits[-1]) if commits else {}
         return {name: value for name, value in content.items() if name != FILES}
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, *columns: str) -> DataFrame:
+        """The current rows, or some ``columns`` of them that include all that ``resolve`` needs."""
+        columns = columns or self.schema.names
         settled, upserted = self._live_commits()
-        stored = self._read(settled)
         if not upserted:
-            return stored
-        # While few keys have changed Spark broadcasts them, and the other rows are not shuffled.
+            return self._read(settled).select(*columns)
+        if self.renewed_by:
+            # The note is taken from these very batches, since a writer may have added one by now.
+            noted = self._content(max(settled + upserted))[self.renewed_by]
+            is_current = ~self.replaceable | (F.col(self.renewed_by) == noted)
+            return self._read(settled + upserted).where(is_current).select(*columns)
+
         changes = self._read(upserted)
-        changed = key_set(changes, self.key, sized_like=changes)
+
+        def winners(versions: DataFrame) -> DataFrame:
+            return self.resolve(in_parts(versions.select(*columns), self.key, sized_like=changes))
+
+        if not settled:
+            return winners(changes).select(*columns)
+        # While few keys have changed Spark broadcasts them, and the other rows are not shuffled.
+        stored, changed = self._read(settled), key_set(changes, self.key, sized_like=changes)
         candidates, final = stored.where(self.replaceable), stored.where(~self.replaceable)
         contested = candidates.join(changed, self.key, "left_semi").unionByName(changes)
-        winners = self.resolve(in_parts(contested, self.key, sized_like=changes))
         untouched = candidates.join(changed, self.key, "left_anti").unionByName(final)
-        return untouched.unionByName(winners).select(*self.schema.names)
+        return untouched.select(*columns).unionByName(winners(contested))
 
     def read_versions(self, before: str | None = None, of: DataFrame | None = None) -> DataFrame:
         """A plain scan of all rows that compete for their key, now or ``before`` a named batch.

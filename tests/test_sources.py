@@ -147,6 +147,25 @@ def test_upserts_resolve_the_same_before_and_after_compaction(table, monkeypatch
     assert [Path(path).stem for path in table.superseded_paths()] == ["base", "newer", "stale"]
 
 
+def test_a_table_of_upserts_alone_is_scanned_once(table, as_if_large):
+    table.upsert("a", frame(VERSIONS, "1,5\n1,5\n2,\n,1"))
+    table.upsert("empty", frame(VERSIONS))
+    table.upsert("b", frame(VERSIONS, "1,4\n3,1\n,2"))
+    assert lines(table.read()) == [",2", "1,5", "2,", "3,1"]
+    assert physical_plan(table.read()).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("first_write", [BatchTable.append, BatchTable.upsert])
+def test_upserts_are_resolved_on_the_columns_asked_for(spark, table, first_write):
+    schema = f"{VERSIONS}, remark string"
+    wide = BatchTable(spark, table.path, schema, "key", table.resolve)
+    first_write(wide, "a", frame(schema, "1,5,old\n2,5,"))
+    wide.upsert("b", frame(schema, "1,7,new\n,1,"))
+    assert lines(wide.read()) == [",1,", "1,7,new", "2,5,"]
+    assert lines(wide.read("version", "key")) == ["1,", "5,2", "7,1"]
+    assert "remark" not in physical_plan(wide.read("version", "key"))
+
+
 def test_a_reader_sees_later_commits_and_a_second_writer_is_noticed(spark, table, monkeypatch):
     other = BatchTable(spark, table.path, VERSIONS)
     table.append("a", frame(VERSIONS, "1,1"))

@@ -19,6 +19,7 @@ from loanloom.plans.tape_report import build_vintage_report, require_sound_keys
 from loanloom.queries.catalog import duckdb_sql
 from loanloom.schema import CUSTOMERS, LOANS, PAYMENTS
 from loanloom.session import settings
+from loanloom.sources import batch_table
 from loanloom.sources.book import read_table
 from loanloom.sources.csv_files import MissingColumnsError, write_csv
 from loanloom.sources.tape_files import read_tape
@@ -228,3 +229,28 @@ def test_a_large_rolled_ledger_is_read_in_parts_without_sorting_it(
     monkeypatch.setattr(joins, "PART_BYTES", 100)
     parts = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", physical_plan(merged.ledger()))
     assert min(map(int, parts)) > 20
+
+
+@pytest.mark.parametrize("batches, share", [(16, 0.1), (2, 0.1), (2, 1000)])
+def test_a_rolled_ledger_is_one_scan_of_its_newest_rows(
+    spark, tmp_path, monkeypatch, batches, share
+):
+    """Its batches are kept, compacted or folded. Records come twice, or without a number."""
+    monkeypatch.setattr(batch_table, "COMPACT_AFTER_BATCHES", batches)
+    monkeypatch.setattr(batch_table, "COMPACT_AFTER_SHARE", share)
+    records, ledger = tape.clean(small_tape()), RebuiltLedger(spark, str(tmp_path))
+    unnumbered = records.withColumn("record_no", F.lit(None).cast("bigint"))
+    later = tape.clean(small_tape(first=50))
+    steps = [
+        partial(ledger.add_records, "opening", records.union(records), date(2015, 8, 1)),
+        partial(ledger.roll_forward, records, date(2015, 11, 1)),
+        partial(ledger.add_records, "unnumbered", unnumbered, date(2015, 11, 1)),
+        partial(ledger.roll_forward, records.limit(0), date(2015, 12, 1)),
+        partial(ledger.roll_forward, later, date(2015, 12, 1)),
+        partial(ledger.roll_forward, records.union(later), AS_OF),
+    ]
+    for step in steps:
+        step()
+        assert rows(ledger.table.read()) == rows(ledger.table.resolve(ledger.table.read_versions()))
+    plan = physical_plan(ledger.read())
+    assert plan.count("FileScan") == 1 and not re.search("Join|Exchange", plan)
