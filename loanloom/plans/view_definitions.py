@@ -29,6 +29,19 @@ _BALANCES = f"""
     SELECT loan_id, CAST(sum(amount_due - amount_paid) AS {MONEY_TOTAL}) AS balance,
            bool_or(days_late != 0) AS ever_delinquent
     FROM {{db}}stg_payments GROUP BY loan_id"""
+_EXPOSED_LOANS = f"""
+    SELECT loan_id, customer_id, loan_amount, balance
+    FROM {{db}}stg_loan JOIN ({_BALANCES}) USING (loan_id)
+    WHERE loan_status = '{DEFAULTED}'"""
+_EXPOSED_CUSTOMERS = f"""
+    SELECT customer_id, region, income_band, total_ead
+    FROM (SELECT customer_id, CAST(coalesce(sum(balance), 0) AS {MONEY_TOTAL}) AS total_ead
+          FROM ({_EXPOSED_LOANS}) GROUP BY customer_id)
+    JOIN {{db}}stg_customer USING (customer_id)"""
+
+# The subqueries that the exposure views repeat, each built on the one before and with one row per
+# loan at most. While one of them is cached, Spark reads it from the cache in every view.
+SHARED_SUBQUERIES = (_BALANCES, _EXPOSED_LOANS, _EXPOSED_CUSTOMERS)
 
 # Each view comes after those that it reads.
 VIEWS = {
@@ -93,20 +106,14 @@ VIEWS = {
               FROM ({_BALANCES}))""",
     "kpi_ead_lgd": f"""
         SELECT loan_id, loan_amount, balance AS ead, {_ratio("balance", "loan_amount")} AS lgd_ratio
-        FROM {{db}}stg_loan JOIN ({_BALANCES}) USING (loan_id)
-        WHERE loan_status = '{DEFAULTED}'""",
+        FROM ({_EXPOSED_LOANS})""",
     "kpi_recovery_rate": f"""
         SELECT CAST(1 - {_ratio("sum(ead)", "sum(loan_amount)")} AS {RATIO}) AS recovery_rate
         FROM {{db}}kpi_ead_lgd""",
     # Like ``operators.windows.rank_by_amount``, this ranks distinct amounts within slices.
     "kpi_top_risky_customers": f"""
         WITH exposed AS (
-            SELECT customer_id, region, income_band, total_ead,
-                   pmod(hash(customer_id), {RANK_SALTS}) AS salt
-            FROM (SELECT customer_id, CAST(coalesce(sum(balance), 0) AS {MONEY_TOTAL}) AS total_ead
-                  FROM {{db}}stg_loan JOIN ({_BALANCES}) USING (loan_id)
-                  WHERE loan_status = '{DEFAULTED}' GROUP BY customer_id)
-            JOIN {{db}}stg_customer USING (customer_id)
+            SELECT *, pmod(hash(customer_id), {RANK_SALTS}) AS salt FROM ({_EXPOSED_CUSTOMERS})
         ), amounts AS (
             SELECT total_ead, count(*) AS ties, collect_set(salt) AS salts,
                    floor(signum(total_ead) * log1p(abs(total_ead)) * 1000) AS slice
