terms_to_ledger: read the exported ledger back once

Symptom: The job parsed its CSV ledger three times after writing it: for the loan statuses, the control totals and the report per loan.
Evidence: For 200,000 loans it read 15,881,890 rows, 13.8 million of them from that ledger, in 13 file scans and 26 stages. It took 25.2 CPU seconds, with up to 57 MB in a task.
Fix: One pass over the written files totals them per loan, and statuses, control totals and report all use those totals. control_totals can now add up a table that is already counted in groups. The report goes to scratch space, so on a cluster the job needs spark.checkpoint.dir.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 574 -> 597 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 3.53 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 126 -> 75 MB; at 6 GB of input CPU 2105 -> 1708 s, shuffle 1.96 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 56.79 -> 21.69 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 643 -> 590 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 3.53 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 126 -> 75 MB.

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.arithmetic import money_total
 from loanloom.functions.columns import or_zero
-from loanloom.functions.labels import LATE
+from loanloom.functions.labels import DEFAULTED, LATE
 from loanloom.operators import schedule, tape
-from loanloom.operators.audit import control_totals
+from loanloom.operators.audit import control_counts, control_totals
 from loanloom.operators.calendar import calendar_since_earliest
 from loanloom.operators.tape_ledger import rebuild_ledger
 from loanloom.schema import CALENDAR, CUSTOMERS, LOANS, PAYMENTS
 from loanloom.session import run_together
 from loanloom.sources.book import Book
 from loanloom.sources.csv_files import export_csv
-from loanloom.sources.scratch import cached
+from loanloom.sources.scratch import cached, materialize
 from loanloom.sources.tape_files import read_tape
 
 log = logging.getLogger(__name__)
@@ -75,28 +75,34 @@ def export_ledger_from_terms(
     """Write the ledger that terms and notices imply, and the loans with the status it gives them.
 
     Their row counts and defaults go to ``output/control_totals``. Returns one row per loan with
-    its status and the totals of its installments.
+    its status and the totals of its installments. The written ledger is read back only once.
     """
     ledger = export_csv(schedule.apply_outcomes(loans, notices, as_of), output, PAYMENTS.name)
-    statuses = export_csv(schedule.derive_loan_status(loans, ledger), output, LOANS.name)
-    written = {LOANS: statuses, PAYMENTS: ledger}
-    totals = control_totals(written).select("table_name", "row_count", "defaulted_rows")
-    for table_totals in export_csv(totals, output, "control_totals").collect():
-        log.info("Wrote %s: %d rows, %d of them defaulted", *table_totals)
-    return _loan_report(written)
-
-
-def _loan_report(book: Book) -> DataFrame:
-    sums = {
-        "installments": F.count("*"),
-        "late_installments": F.count_if(F.col("status") == LATE),
-        "amount_due": money_total("amount_due"),
-        "amount_paid": money_total("amount_paid"),
-    }
-    by_loan = book[PAYMENTS].groupBy("loan_id")
-    totals = by_loan.agg(
-        *[total.alias(name) for name, total in sums.items()],
+    with cached(_totals_by_loan(ledger)) as by_loan:
+        worst = by_loan.withColumn("status", F.when(F.col("defaulted_rows") > 0, DEFAULTED))
+        statuses = export_csv(schedule.derive_loan_status(loans, worst), output, LOANS.name)
+        totals = control_totals({LOANS: statuses, PAYMENTS: by_loan}, counted=[PAYMENTS])
+        counts = totals.select("table_name", "row_count", "defaulted_rows")
+        for table_counts in export_csv(counts, output, "control_totals").collect():
+            log.info("Wrote %s: %d rows, %d of them defaulted", *table_counts)
+        return materialize(_loan_report(statuses, by_loan), "loan-report")
+
+
+def _totals_by_loan(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("loan_id").agg(
+        *control_counts(PAYMENTS),
+        F.count_if(F.col("status") == LATE).alias("late_installments"),
+        money_total("amount_due").alias("amount_due"),
+        money_total("amount_paid").alias("amount_paid"),
         F.min("payment_id").alias("first_payment_id"),
     )
-    statuses = book[LOANS].select("loan_id", "loan_status")
-    return statuses.join(totals, "loan_id", "left").withColumns({n: or_zero(n) for n in sums})
+
+
+def _loan_report(loans: DataFrame, by_loan: DataFrame) -> DataFrame:
+    return loans.join(by_loan, "loan_id", "left").select(
+        "loan_id",
+        "loan_status",
+        or_zero("row_count").alias("installments"),
+        *[or_zero(name).alias(name) for name in ("late_installments", "amount_due", "amount_paid")],
+        "first_payment_id",
+    )
