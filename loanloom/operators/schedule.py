terms_to_ledger: do not group the totals per loan again

Symptom: On large books, the task that writes the loan statuses needed more memory than any other task of the job.
Evidence: It de-duplicated totals that already have one row per loan, holding two hash tables beside the two sorts of its join. For 200,000 loans the job read 6,870,882 rows and took 20.6 CPU seconds, with up to 38 MB in a task.
Fix: derive_loan_status takes one_per_loan and then skips the de-duplication. The export sets it; other callers are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 574 -> 597 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 3.53 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 126 -> 75 MB; at 6 GB of input CPU 2105 -> 1708 s, shuffle 1.96 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 56.79 -> 21.69 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 643 -> 590 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 3.53 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 126 -> 75 MB.

@@ -57,14 +57,16 @@ def apply_outcomes(loans: DataFrame, notices: DataFrame, as_of: date) -> DataFra
     )
 
 
-def derive_loan_status(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """Replace ``loan_status`` by what the ledger shows: DEFAULTED if any installment is."""
-    defaulted = (
-        payments.where(clean_status("status") == DEFAULTED)
-        .select("loan_id")
-        .distinct()
-        .withColumn("ledger_status", F.lit(DEFAULTED))
-    )
+def derive_loan_status(
+    loans: DataFrame, payments: DataFrame, one_per_loan: bool = False
+) -> DataFrame:
+    """Replace ``loan_status`` by what the ledger shows: DEFAULTED if any installment is.
+
+    Payments that are reduced to ``one_per_loan`` already are not grouped again.
+    """
+    missed = payments.where(clean_status("status") == DEFAULTED).select("loan_id")
+    loan_ids = missed if one_per_loan else missed.distinct()
+    defaulted = loan_ids.withColumn("ledger_status", F.lit(DEFAULTED))
     return (
         loans.join(defaulted, "loan_id", "left")
         .withColumn("loan_status", F.coalesce("ledger_status", F.lit(ACTIVE)))

@@ -80,7 +80,8 @@ def export_ledger_from_terms(
     ledger = export_csv(schedule.apply_outcomes(loans, notices, as_of), output, PAYMENTS.name)
     with cached(_totals_by_loan(ledger)) as by_loan:
         worst = by_loan.withColumn("status", F.when(F.col("defaulted_rows") > 0, DEFAULTED))
-        statuses = export_csv(schedule.derive_loan_status(loans, worst), output, LOANS.name)
+        derived = schedule.derive_loan_status(loans, worst, one_per_loan=True)
+        statuses = export_csv(derived, output, LOANS.name)
         totals = control_totals({LOANS: statuses, PAYMENTS: by_loan}, counted=[PAYMENTS])
         counts = totals.select("table_name", "row_count", "defaulted_rows")
         for table_counts in export_csv(counts, output, "control_totals").collect():

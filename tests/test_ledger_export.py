@@ -8,7 +8,7 @@ from loanloom.plans import exports
 from loanloom.schema import LOANS, PAYMENTS
 from loanloom.sources.csv_files import export_csv
 from tests.awkward_tables import NOTICE_SCHEMA
-from tests.support import frame, lines
+from tests.support import executed_plans, frame, lines
 
 # Loan 2 comes twice. Others have no id, no amount, or nothing due yet.
 LOAN_LINES = """
@@ -58,3 +58,11 @@ def test_each_written_installment_is_read_back_once(spark, tmp_path, monkeypatch
     monkeypatch.setattr(exports, "export_csv", export_and_count)
     export(spark, tmp_path)
     assert rows_read.value == 15
+
+
+def test_statuses_take_the_totals_per_loan_without_grouping_them_again(spark, tmp_path):
+    with executed_plans(spark) as plans:
+        export(spark, tmp_path)
+    [statuses] = [plan for plan in plans if f"Arguments: file:{tmp_path}/{LOANS.name}," in plan]
+    assert "InMemoryTableScan" in statuses
+    assert "Functions: []" not in statuses
